@@ -64,7 +64,7 @@ def count_text_is_integer(text: Column) -> Column:
     The pattern is checked first because Spark's own cast also accepts tabs,
     carriage returns and other control characters around the digits.
     """
-    return text.rlike(r"^ *[+-]?[0-9]+ *$") & F.trim(text, F.lit(SPACE)).try_cast("long").isNotNull()
+    return text.rlike(r"\A *[+-]?[0-9]+ *\z") & F.trim(text, F.lit(SPACE)).try_cast("long").isNotNull()
 
 
 def parse_count(text: Column) -> Column:

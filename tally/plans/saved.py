@@ -19,6 +19,7 @@ from tally.operators.aggregate import add_counts, distinct_counts, merge_counts
 from tally.operators.rank import count_desc_key_asc, sort_by, with_position
 from tally.operators.records import label_by_path, line_text, union_tagged
 from tally.plans import catalogue, invoices
+from tally.sinks import totals
 from tally.sinks.text import write_lines
 from tally.sources.delimited import count_errors, parse_counts
 from tally.sources.lines import LINE_COLUMNS, read_line_table, scan_lines
@@ -93,8 +94,7 @@ def seller_ranking_from_saved(count_lines: DataFrame) -> DataFrame:
 
 def top_categories_from_saved(count_lines: DataFrame, category_lines: DataFrame, k: int = catalogue.TOP_K) -> DataFrame:
     """The named top ``k`` categories from merged saved partial counts."""
-    top = catalogue.top_counts(saved_category_counts_merged(count_lines), k)
-    return catalogue.name_top(top, catalogue.category_names_latest(category_lines), "count")
+    return catalogue.top_categories_from_counts(saved_category_counts_merged(count_lines), category_lines, k)
 
 
 def seller_counts_update(count_lines: DataFrame, invoice_lines: DataFrame) -> DataFrame:
@@ -112,6 +112,31 @@ def lines_tagged_by_path(count_lines: DataFrame, category_lines: DataFrame) -> D
     return label_by_path(both, REDUCER_OUTPUT_MARK, "counts", "categories")
 
 
+# ---------------------------------------------------------------------------
+# The saved seller totals table
+
+
+def create_seller_totals(count_lines: DataFrame, path: str) -> None:
+    """Start a seller totals table at ``path`` from the saved seller count files."""
+    totals.create_totals(saved_seller_counts_merged(count_lines), path, "seller_code")
+
+
+def update_seller_totals(spark: SparkSession, path: str, invoice_lines: DataFrame) -> int | None:
+    """Add the counts of newly landed invoice files to the seller totals at ``path``.
+
+    Sellers already there get their totals raised, new sellers are inserted,
+    and files taken in by an earlier update are skipped, so a rerun adds
+    nothing.  Returns the table version written, or ``None``.
+    """
+    per_file = invoices.seller_counts_per_file(invoice_lines)
+    return totals.add_to_totals(spark, path, per_file, "seller_code")
+
+
+def read_seller_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The current ``seller_code, cnt`` of a seller totals table."""
+    return totals.read_totals(spark, path, "seller_code")
+
+
 # ---------------------------------------------------------------------------
 # Queries over the saved line tables
 
