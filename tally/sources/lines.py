@@ -22,11 +22,13 @@ def read_line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def _as_uri(path: str) -> str:
-    parsed = urlparse(path)
-    if parsed.scheme:
-        return path.rstrip("/")
-    return "file://" + os.path.abspath(path).rstrip("/")
+def _root_prefixes(root: str) -> list[str]:
+    """The spellings a file URI below ``root`` can start with, each ending in ``/``."""
+    parsed = urlparse(root)
+    if parsed.scheme and parsed.scheme != "file":
+        return [root.rstrip("/") + "/"]
+    local = os.path.abspath(parsed.path if parsed.scheme else root).rstrip("/")
+    return [f"file:{local}/", f"file://{local}/"]
 
 
 def scan_lines(spark: SparkSession, paths: str | Sequence[str], root: str | None = None) -> DataFrame:
@@ -59,8 +61,10 @@ def scan_lines(spark: SparkSession, paths: str | Sequence[str], root: str | None
     numbered = raw.join(offsets, ["_path", "_start"])
     name = F.col("_path")
     if root is not None:
-        prefix = _as_uri(root) + "/"
-        name = F.when(name.startswith(prefix), F.substring(name, len(prefix) + 1, 1 << 30)).otherwise(name)
+        relative = F.col("_path")
+        for prefix in _root_prefixes(root):
+            relative = F.when(F.col("_path").startswith(prefix), F.substring("_path", len(prefix) + 1, 1 << 30)).otherwise(relative)
+        name = relative
     return numbered.select(
         name.alias("file_name"),
         (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line_no"),
