@@ -36,6 +36,12 @@ def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_line_table(spark, tables_dir, COUNT_TABLE)
 
 
+def as_saved(lines: DataFrame, prefix: str) -> DataFrame:
+    """Mark lines read from count files named directly as saved counts of one kind,
+    by placing their file names below ``prefix``."""
+    return lines.withColumn("file_name", F.concat(F.lit(prefix), F.col("file_name")))
+
+
 def _under(lines: DataFrame, prefix: str) -> DataFrame:
     # A prefix filter on the file column reaches the Parquet scan.
     return lines.where(F.col("file_name").startswith(prefix))
@@ -196,7 +202,7 @@ def run_seller_ranking_from_saved(
     saved = [saved] if isinstance(saved, str) else list(saved)
     lines = scan_lines(spark, saved, root=root)
     if root is None:
-        lines = lines.withColumn("file_name", F.lit(SELLER_COUNTS_PREFIX))
+        lines = as_saved(lines, SELLER_COUNTS_PREFIX)
     ranked = sort_by(saved_seller_counts_merged(lines), count_desc_key_asc("seller_code"))
     write_lines(ranked, output, line_text("seller_code", "cnt"), inputs=saved)
 
@@ -211,7 +217,7 @@ def run_top_categories_from_saved(
     """Merge saved per-shard category counts and write the named top ``k`` as text."""
     saved = [saved] if isinstance(saved, str) else list(saved)
     categories = [categories] if isinstance(categories, str) else list(categories)
-    lines = scan_lines(spark, saved).withColumn("file_name", F.lit(CATEGORY_COUNTS_PREFIX))
+    lines = as_saved(scan_lines(spark, saved), CATEGORY_COUNTS_PREFIX)
     named = top_categories_from_saved(lines, scan_lines(spark, categories), k)
     write_lines(
         sort_by(named, [F.col("pos")]),
