@@ -85,7 +85,7 @@ def main(argv: list[str] | None = None) -> None:
         lines = saved.as_saved(scan_lines(spark, args.saved), saved.SELLER_COUNTS_PREFIX)
         saved.create_seller_totals(lines, args.table)
     elif args.job == "update-seller-totals":
-        saved.update_seller_totals(spark, args.table, scan_lines(spark, args.inputs))
+        saved.update_seller_totals(spark, args.table, scan_lines(spark, args.inputs, line_numbers=False))
     else:
         checkpoint = args.checkpoint or f"{checkpoint_dir(spark).rstrip('/')}/{args.job}"
         lines = streaming.read_lines_stream(spark, args.landing)

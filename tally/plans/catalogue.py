@@ -427,7 +427,7 @@ def run_top_categories(
     check_output_path(output, inputs)
     if rejects:
         check_output_path(rejects, [*inputs, stage_output, output])
-    book_lines = scan_lines(spark, books)
+    book_lines = scan_lines(spark, books, line_numbers=False)
     stage = sort_by(top_categories_stage(book_lines, k), by_count())
     write_lines(stage, stage_output, line_text("cate_id", "cnt"), single_file=True, inputs=inputs)
     kept = parse_counts(scan_lines(spark, stage_output), key="cate_id")

@@ -255,7 +255,7 @@ def run_seller_counts(
     inputs = [inputs] if isinstance(inputs, str) else list(inputs)
     if rejects:
         check_output_path(rejects, [*inputs, output])
-    lines = scan_lines(spark, inputs)
+    lines = scan_lines(spark, inputs, line_numbers=False)
     write_tsv(ranked_sellers(lines, order), output, ["seller_code", "cnt"], single_file, inputs)
     if rejects:
         write_quarantine(invoice_rejects(lines), rejects, inputs)
@@ -264,7 +264,7 @@ def run_seller_counts(
 def run_seller_ranking_lines(spark: SparkSession, inputs: str | Sequence[str], output: str) -> None:
     """Write the tie-broken seller ranking as text, one line per seller."""
     inputs = [inputs] if isinstance(inputs, str) else list(inputs)
-    ranked = ranked_sellers(scan_lines(spark, inputs), "tiebreak")
+    ranked = ranked_sellers(scan_lines(spark, inputs, line_numbers=False), "tiebreak")
     write_lines(ranked, output, line_text("seller_code", "cnt"), inputs=inputs)
 
 

@@ -15,15 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.fields import TAB, count_text_is_integer, field_count, parse_count, raw_split
+from tally.functions.fields import TAB, count_text_is_integer, field_count, raw_split
 from tally.sources.lines import scan_lines
 
 
 def _where(line: str) -> F.Column:
-    return F.concat(
-        F.lit(line + " at "), F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"), F.lit(": "),
-        F.col("value"),
-    )
+    position = F.coalesce(F.col("line_no").cast("string"), F.lit("?"))
+    return F.concat_ws("", F.lit(line + " at "), F.col("file_name"), F.lit(":"), position, F.lit(": "), F.col("value"))
 
 
 def parse_counts(
@@ -36,7 +34,7 @@ def parse_counts(
     """
     parts = raw_split("value", TAB)
     text = F.get(parts, 1)
-    value = F.when(count_text_is_integer(text), parse_count(text)).otherwise(
+    value = F.when(count_text_is_integer(text), F.trim(text, F.lit(" ")).try_cast("long")).otherwise(
         F.raise_error(_where("not a valid count line"))
     )
     return lines.select(*keep, F.get(parts, 0).alias(key), value.alias(cnt))

@@ -31,7 +31,19 @@ def _root_prefixes(root: str) -> list[str]:
     return [f"file:{local}/", f"file://{local}/"]
 
 
-def scan_lines(spark: SparkSession, paths: str | Sequence[str], root: str | None = None) -> DataFrame:
+def _relative(root: str | None):
+    name = F.col("_path")
+    if root is None:
+        return name
+    relative = name
+    for prefix in _root_prefixes(root):
+        relative = F.when(name.startswith(prefix), F.substring(name, len(prefix) + 1, 1 << 30)).otherwise(relative)
+    return relative
+
+
+def scan_lines(
+    spark: SparkSession, paths: str | Sequence[str], root: str | None = None, line_numbers: bool = True
+) -> DataFrame:
     """Read files, directories or globs as lines with their file and 1-based line number.
 
     Files whose names start with ``_`` or ``.`` are skipped and compressed
@@ -42,7 +54,9 @@ def scan_lines(spark: SparkSession, paths: str | Sequence[str], root: str | None
     Line numbers are found without a per-file sort: every input split is
     counted on its own, a split's first line number is the number of lines in
     the earlier splits of the same file, and a line's number is that plus its
-    index inside the split.
+    index inside the split.  That takes a second, cheap pass over the splits
+    and a join with one row per split; jobs that only count lines pass
+    ``line_numbers=False`` and get a null ``line_no`` instead.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     raw = spark.read.text(paths).select(
@@ -51,6 +65,10 @@ def scan_lines(spark: SparkSession, paths: str | Sequence[str], root: str | None
         F.monotonically_increasing_id().alias("_row"),
         "value",
     )
+    if not line_numbers:
+        return raw.select(
+            _relative(root).alias("file_name"), F.lit(None).cast("long").alias("line_no"), "value"
+        )
     splits = raw.groupBy("_path", "_start").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first")
     )
@@ -59,14 +77,8 @@ def scan_lines(spark: SparkSession, paths: str | Sequence[str], root: str | None
         "_path", "_start", "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")
     )
     numbered = raw.join(offsets, ["_path", "_start"])
-    name = F.col("_path")
-    if root is not None:
-        relative = F.col("_path")
-        for prefix in _root_prefixes(root):
-            relative = F.when(F.col("_path").startswith(prefix), F.substring("_path", len(prefix) + 1, 1 << 30)).otherwise(relative)
-        name = relative
     return numbered.select(
-        name.alias("file_name"),
+        _relative(root).alias("file_name"),
         (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line_no"),
         "value",
     )
