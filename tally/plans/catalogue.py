@@ -38,8 +38,8 @@ from tally.operators.records import (
     rejected_lines,
     split_lines,
 )
-from tally.sinks.text import check_output_path, write_lines, write_quarantine
-from tally.sources.delimited import pair_errors, parse_counts, parse_pairs
+from tally.sinks.text import check_output_path, write_lines, write_quarantine, write_stage
+from tally.sources.delimited import pair_errors, parse_pairs
 from tally.sources.lines import read_line_table, scan_lines
 
 BOOK_TABLE = "book_lines"
@@ -189,9 +189,9 @@ def top_categories_from_counts(
     return name_top(top_counts(counts, k), category_names_latest(categories), by)
 
 
-def top_categories_lines(books: DataFrame, categories: DataFrame, k: int = TOP_K) -> DataFrame:
+def top_categories_lines(books: DataFrame, categories: DataFrame, k: int = TOP_K, by: str = "count") -> DataFrame:
     """The text lines the named job writes: ``pos, line``, a missing name as ``null``."""
-    named = top_categories(books, categories, "count", k)
+    named = top_categories(books, categories, by, k)
     return named.select("pos", line_text("cate_id", "cnt", "cate_name").alias("line"))
 
 
@@ -362,6 +362,10 @@ def top_categories_lines_from_tables(spark: SparkSession, tables_dir: str) -> Da
     return top_categories_lines(_books(spark, tables_dir), _categories(spark, tables_dir))
 
 
+def top_categories_by_id_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return top_categories_lines(_books(spark, tables_dir), _categories(spark, tables_dir), by="id")
+
+
 def category_counts_named_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return category_counts_named(_books(spark, tables_dir), _categories(spark, tables_dir))
 
@@ -429,8 +433,7 @@ def run_top_categories(
         check_output_path(rejects, [*inputs, stage_output, output])
     book_lines = scan_lines(spark, books, line_numbers=False)
     stage = sort_by(top_categories_stage(book_lines, k), by_count())
-    write_lines(stage, stage_output, line_text("cate_id", "cnt"), single_file=True, inputs=inputs)
-    kept = parse_counts(scan_lines(spark, stage_output), key="cate_id")
+    kept = write_stage(stage, stage_output, "cate_id", inputs=inputs)
     names = category_names_latest(scan_lines(spark, categories))
     named = sort_by(name_top(kept, names, by), [F.col("pos")])
     write_lines(named, output, line_text("cate_id", "cnt", "cate_name"), single_file=True, inputs=inputs)
@@ -531,6 +534,11 @@ TOP_CATEGORIES_LINES_SQL = f"""WITH {_BOOK_SPLIT}, {_CATEGORY_NAMES}, {_TOP_TEN}
 SELECT t.pos, t.cate_id || chr(9) || CAST(t.cnt AS VARCHAR) || chr(9) || coalesce(n.cate_name, 'null') AS line
 FROM top_ten t LEFT JOIN category_names n USING (cate_id)"""
 
+TOP_CATEGORIES_BY_ID_LINES_SQL = f"""WITH {_BOOK_SPLIT}, {_CATEGORY_NAMES}, {_TOP_TEN}
+SELECT row_number() OVER (ORDER BY t.cate_id) AS pos,
+       t.cate_id || chr(9) || CAST(t.cnt AS VARCHAR) || chr(9) || coalesce(n.cate_name, 'null') AS line
+FROM top_ten t LEFT JOIN category_names n USING (cate_id)"""
+
 CATEGORY_COUNTS_NAMED_SQL = f"""WITH {_BOOK_SPLIT}, {_CATEGORY_NAMES}
 SELECT c.cate_id, c.cnt, n.cate_name, row_number() OVER (ORDER BY c.cnt DESC, c.cate_id DESC) AS pos
 FROM category_totals c LEFT JOIN category_names n USING (cate_id)"""

@@ -168,9 +168,13 @@ def top_sellers(lines: DataFrame, k: int = 10) -> DataFrame:
     return number_small(top_k(seller_counts(lines), order, k), order)
 
 
-def seller_ranking_lines(lines: DataFrame) -> DataFrame:
-    """The text lines the tie-broken ranking writes: ``pos, line``."""
-    ranked = seller_ranking(lines, "tiebreak")
+def seller_ranking_lines(lines: DataFrame, order: str = "tiebreak") -> DataFrame:
+    """The text lines a ranking job writes: ``pos, line`` (``seller_code<TAB>cnt``).
+
+    ``order`` is as for :func:`ranked_sellers`; the default is the tie-broken
+    ranking, ``"code"`` gives the plain count job's output.
+    """
+    ranked = seller_ranking(lines, order)
     return ranked.select("pos", line_text("seller_code", "cnt").alias("line"))
 
 
@@ -218,6 +222,10 @@ def seller_ranking_lines_from_tables(spark: SparkSession, tables_dir: str) -> Da
     return seller_ranking_lines(_invoices(spark, tables_dir))
 
 
+def seller_counts_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return seller_ranking_lines(_invoices(spark, tables_dir), "code")
+
+
 def seller_counts_per_file_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seller_counts_per_file(_invoices(spark, tables_dir))
 
@@ -304,6 +312,11 @@ SELECT row_number() OVER (ORDER BY cnt DESC, seller_code) AS pos,
        seller_code || chr(9) || CAST(cnt AS VARCHAR) AS line
 FROM seller_totals"""
 
+SELLER_COUNTS_LINES_SQL = f"""WITH {_INVOICE_SPLIT}
+SELECT row_number() OVER (ORDER BY seller_code) AS pos,
+       seller_code || chr(9) || CAST(cnt AS VARCHAR) AS line
+FROM seller_totals"""
+
 SELLER_COUNTS_PER_FILE_SQL = f"""WITH {_INVOICE_SPLIT}
 SELECT file_name, seller_code, count(*) AS cnt FROM accepted_invoices GROUP BY file_name, seller_code"""
 

@@ -7,6 +7,8 @@ broadcast join only after measuring the smaller side at run time.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 #: Settings every job expects.  ``spark.sql.shuffle.partitions`` is left to the
@@ -42,15 +44,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory).
     Jobs that cut lineage or keep state write only below this folder, so it
-    must be on storage every executor can reach.
+    must be on storage every executor can reach.  Only a session running in
+    local mode, where the one machine's disk is that storage, gets a fresh
+    folder of its own when none is set.
     """
-    found = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    found = context.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
+        if not found and context.master.startswith("local"):
+            found = tempfile.mkdtemp(prefix="tally-checkpoints-")
         if found:
-            spark.sparkContext.setCheckpointDir(found)
+            context.setCheckpointDir(found)
     if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder on shared storage"
-        )
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder on shared storage")
     return found

@@ -82,3 +82,20 @@ def write_quarantine(df: DataFrame, path: str, inputs: Iterable[str] = ()) -> No
     check_output_path(path, _inputs_of(df, inputs))
     df.write.mode("overwrite").parquet(path)
 
+
+
+def write_stage(
+    df: DataFrame, path: str, key: str, cnt: str = "cnt", inputs: Iterable[str] = ()
+) -> DataFrame:
+    """Keep ``key<TAB>cnt`` rows as a user-visible intermediate result and continue from it.
+
+    The rows are written (replacing ``path``) in the DataFrame's order, then
+    read back as typed counts, so later steps start from the kept result
+    instead of recomputing it.
+    """
+    from tally.sources.delimited import parse_counts
+    from tally.sources.lines import scan_lines
+
+    write_tsv(df, path, [key, cnt], single_file=True, inputs=inputs)
+    spark = df.sparkSession
+    return parse_counts(scan_lines(spark, path), key=key, cnt=cnt).select(key, cnt)

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tally.operators.rank import count_desc, top_k_per_group, with_position
+from tally.operators.rank import count_desc, sort_within_partitions, top_k_per_group, with_position
 
 
 def test_global_positions_match_a_python_sort(spark):
@@ -47,3 +47,29 @@ def test_top_k_per_group(spark):
     df = spark.createDataFrame(rows, "g string, key string, cnt bigint")
     got = {(r.g, r.key): r.pos for r in top_k_per_group(df, ["g"], [F.col("cnt").desc(), F.col("key").desc()], 2).collect()}
     assert got == {("a", "y"): 1, ("a", "x"): 2, ("b", "x"): 1}
+
+
+def test_sort_within_partitions_does_not_shuffle(spark):
+    rows = [(f"k{i % 50}", (i * 7919) % 13) for i in range(500)]
+    df = spark.createDataFrame(rows, "key string, cnt bigint").repartition(4)
+    local = sort_within_partitions(df, [F.col("cnt"), F.col("key")])
+    plan = local._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == df._jdf.queryExecution().executedPlan().toString().count("Exchange")
+    for part in local.rdd.glom().collect():
+        assert [(r.cnt, r.key) for r in part] == sorted((r.cnt, r.key) for r in part)
+
+
+def test_sort_within_buckets_keeps_buckets_contiguous(spark):
+    rows = [(f"f{i % 5}", f"k{i}", i % 7) for i in range(300)]
+    df = spark.createDataFrame(rows, "file string, key string, cnt bigint")
+    bucketed = sort_within_partitions(df, [F.col("cnt"), F.col("key")], bucket=["file"])
+    seen = set()
+    for part in bucketed.rdd.glom().collect():
+        files = [r.file for r in part]
+        runs = [f for i, f in enumerate(files) if i == 0 or files[i - 1] != f]
+        assert len(runs) == len(set(runs)) and not (set(runs) & seen)
+        seen |= set(runs)
+        for f in set(runs):
+            members = [(r.cnt, r.key) for r in part if r.file == f]
+            assert members == sorted(members)
+    assert seen == {f"f{i}" for i in range(5)}
