@@ -94,6 +94,22 @@ def top_k_per_group(
     return df.withColumn(pos, F.row_number().over(w).cast("long")).where(F.col(pos) <= k)
 
 
+def top_k_sharded(
+    counts: DataFrame, key: str, shard: str, order: Sequence[Column], k: int, cnt: str = "cnt"
+) -> DataFrame:
+    """Pruned top ``k`` of ``shard, key, cnt`` partial counts.
+
+    Every shard keeps only its own first ``k`` keys in ``order``; the kept
+    counts are summed per key and the first ``k`` sums kept.  This bounds what
+    each shard contributes, but the sums are lower bounds of the true totals
+    and a key that is large overall yet never large in one shard is lost.
+    With one shard it equals the exact top ``k``.
+    """
+    kept = top_k_per_group(counts, [shard], order, k, pos="_shard_pos").select(key, cnt)
+    summed = kept.groupBy(key).agg(F.sum(cnt).alias(cnt))
+    return top_k(summed, order, k)
+
+
 def number_small(df: DataFrame, order: Sequence[Column], pos: str = "pos") -> DataFrame:
     """Add a 1-based position to a result known to be small, such as a top-k."""
     w = Window.orderBy(*order)

@@ -19,8 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.fields import TAB, field_count, raw_split
-from tally.operators.aggregate import count_by, merge_counts
+from tally.functions.fields import TAB, raw_split
+from tally.operators.aggregate import count_by
 from tally.operators.lookup import first_and_last, keys_without_match, latest_by, left_lookup
 from tally.operators.rank import (
     count_desc_key_desc,
@@ -29,6 +29,7 @@ from tally.operators.rank import (
     sort_by,
     top_k,
     top_k_per_group,
+    top_k_sharded,
     with_position,
 )
 from tally.operators.records import (
@@ -260,8 +261,8 @@ def top_categories_sharded(books: DataFrame, k: int = TOP_K) -> DataFrame:
     Cheaper than the exact answer when shards are many and categories few per
     shard, but counts are lower bounds and true winners can be lost.
     """
-    kept = top_categories_per_file(books, k).select("cate_id", "cnt")
-    return top_counts(merge_counts(kept, "cate_id"), k)
+    pruned = top_k_sharded(category_counts_per_file(books), "cate_id", "file_name", by_count(), k)
+    return number_small(pruned, by_count())
 
 
 def top_categories_pruning_loss(books: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.fields import SPACE, field_count
+from tally.functions.fields import SPACE, raw_split
 from tally.operators.aggregate import count_by, count_physical_lines
 from tally.operators.rank import (
     count_asc_key_asc,
@@ -105,8 +105,8 @@ def seller_counts_counters(lines: DataFrame) -> DataFrame:
     One pass: lines are grouped by seller code, with rejected lines in a
     null group, and the groups are summed up.
     """
-    n = field_count("value", SPACE)
-    seller = F.when(_accepted(n), F.get(F.split(F.rtrim("value"), SPACE, -1), SELLER_FIELD))
+    fields = raw_split("value", SPACE)
+    seller = F.when(_accepted(F.size(fields)), F.get(fields, SELLER_FIELD))
     groups = lines.groupBy(seller.alias("seller_code")).agg(F.count(F.lit(1)).alias("n"))
     accepted = F.coalesce(F.sum(F.when(F.col("seller_code").isNotNull(), F.col("n"))), F.lit(0))
     total = F.coalesce(F.sum("n"), F.lit(0))
@@ -124,7 +124,7 @@ def repeated_invoice_lines(lines: DataFrame) -> DataFrame:
     Rows are first reduced per (text, file), so a text repeated many times in
     one file sends one row per map task to the final count.
     """
-    accepted = lines.where(_accepted(F.size(F.split(F.rtrim("value"), SPACE, -1))))
+    accepted = lines.where(_accepted(F.size(raw_split("value", SPACE))))
     per_file = accepted.groupBy("value", "file_name").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_file.groupBy("value")
