@@ -443,7 +443,7 @@ def run_top_categories(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the line tables.
+# The same results stated in DuckDB SQL over the line tables, as an independent check.
 
 _BOOK_SPLIT = """
 book_split AS (

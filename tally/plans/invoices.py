@@ -277,7 +277,7 @@ def run_seller_ranking_lines(spark: SparkSession, inputs: str | Sequence[str], o
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the line tables.
+# The same results stated in DuckDB SQL over the line tables, as an independent check.
 
 _INVOICE_SPLIT = """
 invoice_split AS (

@@ -45,7 +45,7 @@ def test_top_categories_by_id_holds_the_same_rows(books, categories):
     assert by_id == sorted(by_count)
 
 
-def test_reference_sample_order(spark):
+def test_sample_category_order(spark):
     counts = spark.createDataFrame(
         [("01.01.00.00.00.00", 713), ("01.01.01.00.00.00", 5750), ("01.01.02.00.00.00", 7275),
          ("01.01.03.00.00.00", 2958), ("01.01.04.00.00.00", 1316)], "cate_id string, cnt bigint")
