@@ -63,12 +63,15 @@ def test_later_file_renames(rows_of):
     assert [tuple(r) for r in renamed] == [("c1", 2, "Old", "New")]
 
 
-def test_short_category_line_fails_even_outside_the_top(books, lines_of):
-    bad = lines_of(CATEGORIES + ["zz-not-in-top"], file_name="dim/book_category.txt")
+@pytest.mark.parametrize("short", ["zz-not-in-top", "c01\t", "c01\t\t", ""])
+def test_short_category_line_fails_even_outside_the_top(books, lines_of, short):
+    bad = lines_of(CATEGORIES + [short], file_name="dim/book_category.txt")
     with pytest.raises(PySparkException):
         catalogue.top_categories(books, bad).collect()
+    with pytest.raises(PySparkException):
+        catalogue.category_lookup(bad).collect()
     errors = catalogue.category_line_errors(bad).collect()
-    assert [r.value for r in errors] == ["zz-not-in-top"]
+    assert [r.value for r in errors] == [short]
 
 
 def test_lookup_keeps_row_count(books, categories):

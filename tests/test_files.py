@@ -121,3 +121,15 @@ def test_resume_ranking_from_saved_files(spark, tmp_path):
     out = str(tmp_path / "ranked")
     saved.run_seller_ranking_from_saved(spark, str(run), out)
     assert _read_output(out) == b"S1\t2147483648\nS2\t5\n\t3\n"
+
+
+def test_category_file_named_like_reducer_output_is_read_as_names(spark, tmp_path):
+    books = tmp_path / "books"
+    books.mkdir()
+    (books / "catalog.tsv").write_text(f"{FILLER}\ta#b\n{FILLER}\ta#b\n{FILLER}\t\tx\n")
+    dim = tmp_path / "dim"
+    dim.mkdir()
+    (dim / "part-r-00000").write_text("a#b\tHashed\n\tEmpty id\n")
+    stage, out = str(tmp_path / "top10"), str(tmp_path / "named")
+    catalogue.run_top_categories(spark, str(books), str(dim), stage, out)
+    assert _read_output(out).decode() == "a#b\t2\tHashed\n\t1\tEmpty id\n"
