@@ -121,14 +121,15 @@ def seller_counts_counters(lines: DataFrame) -> DataFrame:
 def repeated_invoice_lines(lines: DataFrame) -> DataFrame:
     """Accepted line texts held by two or more rows: ``copies`` and distinct ``files``.
 
-    Rows are first reduced per (text, file), so a text repeated many times in
-    one file sends one row per map task to the final count.
+    The map tasks first reduce rows to distinct (text, file) pairs with their
+    counts, so copies of a text within a file collapse before anything moves;
+    the pairs are then counted per text.  A text copied into a large share
+    of all rows therefore never reaches one task as raw rows.
     """
     accepted = lines.where(_accepted(F.size(raw_split("value", SPACE))))
-    per_file = accepted.groupBy("value", "file_name").agg(F.count(F.lit(1)).alias("n"))
     return (
-        per_file.groupBy("value")
-        .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("files"))
+        accepted.groupBy("value")
+        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("file_name").alias("files"))
         .where(F.col("copies") >= 2)
     )
 
