@@ -1,0 +1 @@
+"""Column expressions over raw lines."""

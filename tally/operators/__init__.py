@@ -1,0 +1 @@
+"""DataFrame operators: records, counts, orders, positions, top-k and lookups."""

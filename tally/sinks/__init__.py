@@ -1,0 +1 @@
+"""Where results go: text lines, quarantine folders and keyed totals."""
