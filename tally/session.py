@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Broadcast a join side only when adaptive execution has measured it below this size.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    # Remove checkpoint files once the DataFrames that read them are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

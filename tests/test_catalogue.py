@@ -149,3 +149,23 @@ def test_no_python_evaluation_in_plans(books, categories):
 def test_top_k_plans_as_bounded_take(books):
     plan = catalogue.top_categories_stage(books)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_approx_top_within_error_when_ids_outnumber_the_sketch(spark):
+    # 60,000 distinct ids with a heavy head, more than the sketch tracks.
+    ids = spark.range(400_000).select(
+        F.when(F.col("id") % 5 == 0, (F.col("id") % 23).cast("string"))
+        .otherwise(F.concat(F.lit("t"), (F.col("id") % 60_000).cast("string")))
+        .alias("cate")
+    )
+    books = ids.select(
+        F.lit("f").alias("file_name"), F.lit(1).cast("long").alias("line_no"),
+        F.concat(F.lit(FILLER + "\t"), F.col("cate")).alias("value"),
+    ).repartition(8)
+    exact = {r.cate_id: r.cnt for r in catalogue.category_counts(books).collect()}
+    n = sum(exact.values())
+    approx = catalogue.top_categories_approx(books).collect()
+    assert len(approx) == 10 == len({r.cate_id for r in approx})
+    assert all(abs(r.cnt - exact[r.cate_id]) <= 0.001 * n for r in approx)
+    tenth = sorted(exact.values(), reverse=True)[9]
+    assert {c for c, v in exact.items() if v > tenth + 0.002 * n} <= {r.cate_id for r in approx}
