@@ -11,6 +11,7 @@ Run ``python -m tally --help`` for every job.
 from __future__ import annotations
 
 import argparse
+import json
 
 from tally.plans import catalogue, invoices, saved
 from tally.session import build_session, checkpoint_dir
@@ -72,7 +73,10 @@ def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session(master=args.master)
     if args.job == "seller-counts":
-        invoices.run_seller_counts(spark, args.inputs, args.output, args.order, args.rejects, args.single_file)
+        figures = invoices.run_seller_counts(
+            spark, args.inputs, args.output, args.order, args.rejects, args.single_file
+        )
+        print(json.dumps(figures))
     elif args.job == "top-categories":
         catalogue.run_top_categories(
             spark, args.books, args.categories, args.stage_output, args.output, args.by, args.rejects, args.k

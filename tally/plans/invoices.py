@@ -40,6 +40,7 @@ from tally.operators.records import (
     split_lines,
 )
 from tally.sinks.text import check_output_path, write_lines, write_quarantine, write_tsv
+from tally.session import checkpoint_dir
 from tally.sources.lines import read_line_table, scan_lines
 
 INVOICE_TABLE = "invoice_lines"
@@ -99,15 +100,19 @@ def seller_counts_exactly_once(lines: DataFrame) -> DataFrame:
     return count_physical_lines(invoice_sellers(lines), "seller_code", ["file_name", "line_no"])
 
 
-def seller_counts_counters(lines: DataFrame) -> DataFrame:
-    """One row of run figures: lines read, accepted and rejected, and sellers found.
+def seller_groups(lines: DataFrame) -> DataFrame:
+    """Lines per seller code, with every rejected line in one null group: ``seller_code, n``.
 
-    One pass: lines are grouped by seller code, with rejected lines in a
-    null group, and the groups are summed up.
+    Both the counts and the run figures follow from these groups, so one
+    scan of the input serves both.
     """
     fields = raw_split("value", SPACE)
     seller = F.when(_accepted(F.size(fields)), F.get(fields, SELLER_FIELD))
-    groups = lines.groupBy(seller.alias("seller_code")).agg(F.count(F.lit(1)).alias("n"))
+    return lines.groupBy(seller.alias("seller_code")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def counters_from_groups(groups: DataFrame) -> DataFrame:
+    """The run figures of :func:`seller_groups`: lines read, accepted, rejected, sellers."""
     accepted = F.coalesce(F.sum(F.when(F.col("seller_code").isNotNull(), F.col("n"))), F.lit(0))
     total = F.coalesce(F.sum("n"), F.lit(0))
     return groups.agg(
@@ -118,6 +123,11 @@ def seller_counts_counters(lines: DataFrame) -> DataFrame:
     )
 
 
+def seller_counts_counters(lines: DataFrame) -> DataFrame:
+    """One row of run figures: lines read, accepted and rejected, and sellers found."""
+    return counters_from_groups(seller_groups(lines))
+
+
 def repeated_invoice_lines(lines: DataFrame) -> DataFrame:
     """Accepted line texts held by two or more rows: ``copies`` and distinct ``files``.
 
@@ -254,20 +264,27 @@ def run_seller_counts(
     order: str = "code",
     rejects: str | None = None,
     single_file: bool = False,
-) -> None:
+) -> dict[str, int]:
     """Read invoice files as text lines and write ``seller_code<TAB>cnt`` lines.
 
     ``order`` is as for :func:`ranked_sellers`; ``"code"`` is the plain count
     job.  Earlier output is replaced.  With ``rejects``, the dropped lines
-    are kept there as Parquet for inspection.
+    are kept there as Parquet for inspection.  Returns the run figures
+    (lines read, accepted, rejected, sellers), taken from the same grouped
+    result as the counts, which is checkpointed so the input is scanned once.
     """
     inputs = [inputs] if isinstance(inputs, str) else list(inputs)
     if rejects:
         check_output_path(rejects, [*inputs, output])
+    check_output_path(output, inputs)
+    checkpoint_dir(spark)
     lines = scan_lines(spark, inputs, line_numbers=False)
-    write_tsv(ranked_sellers(lines, order), output, ["seller_code", "cnt"], single_file, inputs)
+    groups = seller_groups(lines).checkpoint(eager=True)
+    counts = groups.where(F.col("seller_code").isNotNull()).select("seller_code", F.col("n").alias("cnt"))
+    write_tsv(sort_by(counts, seller_order(order)), output, ["seller_code", "cnt"], single_file, inputs)
     if rejects:
         write_quarantine(invoice_rejects(lines), rejects, inputs)
+    return counters_from_groups(groups).first().asDict()
 
 
 def run_seller_ranking_lines(spark: SparkSession, inputs: str | Sequence[str], output: str) -> None:

@@ -53,8 +53,9 @@ def _invoice_files(root: Path) -> str:
 def test_seller_jobs_write_sorted_tsv_and_replace(spark, tmp_path):
     source = _invoice_files(tmp_path)
     out = str(tmp_path / "out")
-    invoices.run_seller_counts(spark, source, out)
+    figures = invoices.run_seller_counts(spark, source, out)
     assert _read_output(out) == b"\t1\n8\t1\nS1\t2\nS10\t1\nS2\t2\nS3\t1\n"
+    assert figures == {"input_lines": 10, "accepted_lines": 8, "rejected_lines": 2, "sellers": 6}
     invoices.run_seller_counts(spark, source, out, order="tiebreak")
     assert _read_output(out) == b"S1\t2\nS2\t2\n\t1\n8\t1\nS10\t1\nS3\t1\n"
     invoices.run_seller_counts(spark, source, out, order="asc")
