@@ -304,102 +304,127 @@ def top_categories_approx(books: DataFrame, k: int = TOP_K, items_tracked: int =
 
 
 def book_fields_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every catalogue line with its fields, as the category jobs split them."""
     return book_fields(_books(spark, tables_dir))
 
 
 def book_categories_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted catalogue lines with their category ids; rejected lines give no row."""
     return book_categories(_books(spark, tables_dir))
 
 
 def book_rejects_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue lines the category jobs drop, with their field count."""
     return book_rejects(_books(spark, tables_dir))
 
 
 def book_field_count_profile_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue lines per field count, to see how many the category jobs accept."""
     return book_field_count_profile(_books(spark, tables_dir))
 
 
 def category_lookup_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category name lines as typed rows in writing order; fails on a short line."""
     return category_lookup(_categories(spark, tables_dir))
 
 
 def category_line_errors_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category name lines that would make the naming jobs fail."""
     return category_line_errors(_categories(spark, tables_dir))
 
 
 def category_names_latest_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One name per category id, a later line renaming an earlier one."""
     return category_names_latest(_categories(spark, tables_dir))
 
 
 def renamed_categories_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category ids on more than one name line, with first and latest names."""
     return renamed_categories(_categories(spark, tables_dir))
 
 
 def category_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Books per category with ``pos`` in category id order."""
     return category_counts_by_id(_books(spark, tables_dir))
 
 
 def category_counts_per_file_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partial category counts per catalogue file."""
     return category_counts_per_file(_books(spark, tables_dir))
 
 
 def category_ranking_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every category by book count, largest first, ties by id descending, with ``pos``."""
     return category_ranking(_books(spark, tables_dir))
 
 
 def top_categories_stage_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The unnamed top ten categories, the result the named job keeps."""
     return top_categories_stage(_books(spark, tables_dir))
 
 
 def top_categories_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten largest categories with latest names, by count."""
     return top_categories(_books(spark, tables_dir), _categories(spark, tables_dir), "count")
 
 
 def top_categories_by_id_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same ten named categories, in category id order."""
     return top_categories(_books(spark, tables_dir), _categories(spark, tables_dir), "id")
 
 
 def top_categories_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exact text lines of the named top ten, a missing name printed as ``null``."""
     return top_categories_lines(_books(spark, tables_dir), _categories(spark, tables_dir))
 
 
 def top_categories_by_id_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exact text lines of the by-id named top ten."""
     return top_categories_lines(_books(spark, tables_dir), _categories(spark, tables_dir), by="id")
 
 
 def category_counts_named_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every category with its count and latest name, ranked by count."""
     return category_counts_named(_books(spark, tables_dir), _categories(spark, tables_dir))
 
 
 def books_named_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every accepted catalogue line with its category's latest name, or null."""
     return books_named(_books(spark, tables_dir), _categories(spark, tables_dir))
 
 
 def categories_without_name_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category ids used by books that no name line names, with their counts."""
     return categories_without_name(_books(spark, tables_dir), _categories(spark, tables_dir))
 
 
 def categories_without_books_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Named categories that no accepted book uses, with their latest names."""
     return categories_without_books(_books(spark, tables_dir), _categories(spark, tables_dir))
 
 
 def top_categories_counters_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The named job's run figures: book lines, accepted, categories, name lines and ids."""
     return top_categories_counters(_books(spark, tables_dir), _categories(spark, tables_dir))
 
 
 def top_categories_per_file_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each catalogue file's own ten largest categories."""
     return top_categories_per_file(_books(spark, tables_dir))
 
 
 def top_categories_sharded_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pruned top ten built from every file's own top ten."""
     return top_categories_sharded(_books(spark, tables_dir))
 
 
 def top_categories_pruning_loss_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact against pruned top ten: which winners pruning loses and how counts drop."""
     return top_categories_pruning_loss(_books(spark, tables_dir))
 
 
 def top_categories_approx_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate top ten categories from a frequent-items sketch."""
     return top_categories_approx(_books(spark, tables_dir))
 
 

@@ -194,62 +194,77 @@ def seller_ranking_lines(lines: DataFrame, order: str = "tiebreak") -> DataFrame
 
 
 def invoice_fields_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every invoice line with its fields, to see the lines as the jobs split them."""
     return invoice_fields(_invoices(spark, tables_dir))
 
 
 def invoice_sellers_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted invoice lines with their seller codes; rejected lines give no row."""
     return invoice_sellers(_invoices(spark, tables_dir))
 
 
 def invoice_rejects_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice lines the counting jobs drop, with their field count, for inspection."""
     return invoice_rejects(_invoices(spark, tables_dir))
 
 
 def invoice_field_count_profile_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice lines per field count, to see how many lines the jobs accept."""
     return invoice_field_count_profile(_invoices(spark, tables_dir))
 
 
 def seller_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices per seller with ``pos`` in seller code order, as the count job writes them."""
     return seller_ranking(_invoices(spark, tables_dir), "code")
 
 
 def seller_ranking_desc_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sellers by invoice count, largest first, ties in any order, with ``pos``."""
     return seller_ranking(_invoices(spark, tables_dir), "desc")
 
 
 def seller_ranking_tiebreak_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sellers by invoice count, largest first, ties by code, with ``pos``."""
     return seller_ranking(_invoices(spark, tables_dir), "tiebreak")
 
 
 def seller_ranking_asc_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sellers by invoice count, smallest first, ties by code, as one global order."""
     return seller_ranking(_invoices(spark, tables_dir), "asc")
 
 
 def top_sellers_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten sellers with most invoices, ties by code."""
     return top_sellers(_invoices(spark, tables_dir))
 
 
 def seller_ranking_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exact text lines of the tie-broken seller ranking, with ``pos``."""
     return seller_ranking_lines(_invoices(spark, tables_dir))
 
 
 def seller_counts_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exact text lines of the plain count job, in seller code order."""
     return seller_ranking_lines(_invoices(spark, tables_dir), "code")
 
 
 def seller_counts_per_file_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partial seller counts per invoice file, the form saved counts take."""
     return seller_counts_per_file(_invoices(spark, tables_dir))
 
 
 def seller_counts_exactly_once_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seller counts where a line delivered twice (same file and position) counts once."""
     return seller_counts_exactly_once(_invoices(spark, tables_dir))
 
 
 def seller_counts_counters_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The count job's run figures: lines read, accepted, rejected, sellers."""
     return seller_counts_counters(_invoices(spark, tables_dir))
 
 
 def repeated_invoice_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted invoice texts held by two or more rows, with copies and files."""
     return repeated_invoice_lines(_invoices(spark, tables_dir))
 
 

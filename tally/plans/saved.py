@@ -148,42 +148,52 @@ def read_seller_totals(spark: SparkSession, path: str) -> DataFrame:
 
 
 def saved_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved count lines as typed rows; fails on a line without a valid count."""
     return saved_counts(_counts(spark, tables_dir))
 
 
 def saved_count_errors_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved count lines a resumed job would fail on."""
     return saved_count_errors(_counts(spark, tables_dir))
 
 
 def saved_counts_distinct_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct key and count pairs over all saved count files."""
     return saved_counts_distinct(_counts(spark, tables_dir))
 
 
 def saved_seller_counts_merged_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seller totals merged from all saved seller count files."""
     return saved_seller_counts_merged(_counts(spark, tables_dir))
 
 
 def saved_category_counts_merged_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category totals merged from all saved per-shard partial counts."""
     return saved_category_counts_merged(_counts(spark, tables_dir))
 
 
 def saved_seller_counts_sorted_per_file_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each saved seller count file sorted on its own, positions per file."""
     return saved_seller_counts_sorted_per_file(_counts(spark, tables_dir))
 
 
 def seller_ranking_from_saved_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sellers ranked from merged saved counts, ties by code."""
     return seller_ranking_from_saved(_counts(spark, tables_dir))
 
 
 def top_categories_from_saved_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The named top ten resumed from saved per-shard category counts."""
     return top_categories_from_saved(_counts(spark, tables_dir), read_line_table(spark, tables_dir, catalogue.CATEGORY_TABLE))
 
 
 def seller_counts_update_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved seller totals plus the counts of the invoice lines, per seller."""
     return seller_counts_update(_counts(spark, tables_dir), read_line_table(spark, tables_dir, invoices.INVOICE_TABLE))
 
 
 def lines_tagged_by_path_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved count and category lines together, tagged by whether the path holds ``part-r``."""
     return lines_tagged_by_path(_counts(spark, tables_dir), read_line_table(spark, tables_dir, catalogue.CATEGORY_TABLE))
 
 
