@@ -159,6 +159,7 @@ def ranked_sellers(lines: DataFrame, order: str = "tiebreak") -> DataFrame:
 
 
 def seller_order(order: str):
+    """Sort columns for ``order``: ``"code"``, ``"desc"``, ``"tiebreak"`` or ``"asc"``."""
     orders = {
         "code": key_asc("seller_code"),
         "desc": count_desc(),
