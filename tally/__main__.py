@@ -78,9 +78,10 @@ def main(argv: list[str] | None = None) -> None:
         )
         print(json.dumps(figures))
     elif args.job == "top-categories":
-        catalogue.run_top_categories(
+        figures = catalogue.run_top_categories(
             spark, args.books, args.categories, args.stage_output, args.output, args.by, args.rejects, args.k
         )
+        print(json.dumps(figures))
     elif args.job == "seller-ranking-from-saved":
         saved.run_seller_ranking_from_saved(spark, args.saved, args.output)
     elif args.job == "top-categories-from-saved":

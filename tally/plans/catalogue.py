@@ -41,6 +41,7 @@ from tally.operators.records import (
 )
 from tally.sinks.text import check_output_path, write_lines, write_quarantine, write_stage
 from tally.sources.delimited import pair_errors, parse_pairs
+from tally.session import checkpoint_dir
 from tally.sources.lines import read_line_table, scan_lines
 
 BOOK_TABLE = "book_lines"
@@ -219,6 +220,13 @@ def categories_without_books(books: DataFrame, categories: DataFrame) -> DataFra
     return keys_without_match(category_names_latest(categories), used, "cate_id")
 
 
+def category_groups(books: DataFrame) -> DataFrame:
+    """Catalogue lines per category id, every rejected line in one null group: ``cate_id, n``."""
+    fields = raw_split("value", TAB)
+    cate = F.when(_accepted(F.size(fields)), F.get(fields, CATEGORY_FIELD))
+    return books.groupBy(cate.alias("cate_id")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def top_categories_counters(books: DataFrame, categories: DataFrame) -> DataFrame:
     """One row of run figures for the named job.
 
@@ -441,14 +449,16 @@ def run_top_categories(
     by: str = "count",
     rejects: str | None = None,
     k: int = TOP_K,
-) -> None:
+) -> dict[str, int]:
     """Read catalogue and category files as text lines and write the named top ``k``.
 
     The unnamed top ``k`` (``cate_id<TAB>cnt``) is written to ``stage_output``
-    as a kept result and read back from there, so the catalogue is scanned
-    once; ``output`` gets ``cate_id<TAB>cnt<TAB>name`` lines, a missing name
-    printed as ``null``, by count or by id.  Both outputs are replaced; a
-    target overlapping an input, or each other, is refused.
+    as a kept result and read back from there; ``output`` gets
+    ``cate_id<TAB>cnt<TAB>name`` lines, a missing name printed as ``null``,
+    by count or by id.  Both outputs are replaced; a target overlapping an
+    input, or each other, is refused.  Returns the run figures (book lines
+    read and accepted, categories found), taken from the same checkpointed
+    per-category groups as the top ``k``, so the catalogue is scanned once.
     """
     books = [books] if isinstance(books, str) else list(books)
     categories = [categories] if isinstance(categories, str) else list(categories)
@@ -457,14 +467,22 @@ def run_top_categories(
     check_output_path(output, inputs)
     if rejects:
         check_output_path(rejects, [*inputs, stage_output, output])
+    checkpoint_dir(spark)
     book_lines = scan_lines(spark, books, line_numbers=False)
-    stage = sort_by(top_categories_stage(book_lines, k), by_count())
-    kept = write_stage(stage, stage_output, "cate_id", inputs=inputs)
+    groups = category_groups(book_lines).checkpoint(eager=True)
+    counts = groups.where(F.col("cate_id").isNotNull()).select("cate_id", F.col("n").alias("cnt"))
+    kept = write_stage(sort_by(top_counts(counts, k), by_count()), stage_output, "cate_id", inputs=inputs)
     names = category_names_latest(scan_lines(spark, categories))
     named = sort_by(name_top(kept, names, by), [F.col("pos")])
     write_lines(named, output, line_text("cate_id", "cnt", "cate_name"), single_file=True, inputs=inputs)
     if rejects:
         write_quarantine(book_rejects(book_lines), rejects, inputs)
+    accepted = F.coalesce(F.sum(F.when(F.col("cate_id").isNotNull(), F.col("n"))), F.lit(0))
+    return groups.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("book_lines"),
+        accepted.alias("accepted_lines"),
+        F.count("cate_id").alias("categories"),
+    ).first().asDict()
 
 
 # ---------------------------------------------------------------------------

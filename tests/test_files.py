@@ -102,7 +102,8 @@ def test_top_categories_job_writes_stage_and_named_lines(spark, tmp_path):
     (dim / "book_category.txt").write_text("c01\tFiction\nc02\tZoology\nc03\t小说\tignored\nc04\t\tempty name\n")
     (dim / "book_category_patch.txt").write_text("c02\tArt\nc99\tUnused\n")
     stage, out = str(tmp_path / "top10"), str(tmp_path / "named")
-    catalogue.run_top_categories(spark, str(books), str(dim), stage, out)
+    figures = catalogue.run_top_categories(spark, str(books), str(dim), stage, out)
+    assert figures == {"book_lines": 24, "accepted_lines": 23, "categories": 12}
     assert _read_output(stage) == (
         b"c01\t5\nc02\t4\nc04\t3\nc03\t3\nc12\t1\nc11\t1\nc10\t1\nc09\t1\nc08\t1\nc07\t1\n"
     )
