@@ -55,23 +55,48 @@ def _batch_writer(sink: str):
     return write
 
 
-def _start(result: DataFrame, mode: str, writer, checkpoint: str, available_now: bool, name: str | None):
+def _start(
+    result: DataFrame,
+    mode: str,
+    writer,
+    checkpoint: str,
+    available_now: bool,
+    name: str | None,
+    state_partitions: int | None,
+):
     stream = result.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(writer)
     if name:
         stream = stream.queryName(name)
     stream = stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime="30 seconds")
-    return stream.start()
+    if not state_partitions:
+        return stream.start()
+    # The query copies the session's settings when it starts, and the number
+    # of state partitions is fixed by the first run of a checkpoint.
+    conf = result.sparkSession.conf
+    before = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return stream.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", before)
 
 
 def start_seller_counts(
-    lines: DataFrame, sink: str, checkpoint: str, available_now: bool = False, name: str | None = None
+    lines: DataFrame,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = False,
+    name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Count accepted invoice lines per seller as they arrive, upserting into ``sink``.
 
     ``available_now`` processes what has landed and stops, for scheduled runs.
+    ``state_partitions`` sizes the state store on the first run (the session's
+    shuffle partitions otherwise); later runs keep the checkpoint's number.
     """
     counts = invoices.seller_counts(lines)
-    return _start(counts, "update", _batch_writer(sink), checkpoint, available_now, name)
+    return _start(counts, "update", _batch_writer(sink), checkpoint, available_now, name, state_partitions)
 
 
 def read_seller_counts(spark: SparkSession, sink: str) -> DataFrame:
@@ -88,6 +113,7 @@ def start_top_categories(
     k: int = catalogue.TOP_K,
     available_now: bool = False,
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the named top ``k`` categories current as catalogue files arrive.
 
@@ -101,7 +127,7 @@ def start_top_categories(
         top = catalogue.top_categories_from_counts(batch, categories, k)
         top.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
-    return _start(counts, "complete", write, checkpoint, available_now, name)
+    return _start(counts, "complete", write, checkpoint, available_now, name, state_partitions)
 
 
 def read_top_categories(spark: SparkSession, sink: str) -> DataFrame:
