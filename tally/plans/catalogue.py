@@ -40,7 +40,7 @@ from tally.operators.records import (
     split_lines,
 )
 from tally.sinks.text import check_output_path, write_lines, write_quarantine, write_stage
-from tally.sources.delimited import pair_errors, parse_pairs
+from tally.sources.delimited import pair_check, pair_errors, parse_pairs
 from tally.session import checkpoint_dir
 from tally.sources.lines import read_line_table, scan_lines
 
@@ -184,11 +184,25 @@ def top_categories(books: DataFrame, categories: DataFrame, by: str = "count", k
     return top_categories_from_counts(category_counts(books), categories, k, by)
 
 
+def names_of(ids: DataFrame, categories: DataFrame) -> DataFrame:
+    """Latest names of just the ids in ``ids``, a top-k of at most k rows.
+
+    The name lines are first cut down to those ids (a semi join against the
+    broadcast ids, whose number is bounded by k), so only their lines are
+    shuffled and reduced, however large the name files are.  Every name line
+    is still checked for a missing name field by a separate scan.
+    """
+    wanted = category_lookup(categories).join(F.broadcast(ids.select("cate_id")), "cate_id", "left_semi")
+    latest = latest_by(wanted, "cate_id", "cate_name", LINE_ORDER)
+    return latest.unionByName(pair_check(categories, "cate_id", "cate_name"))
+
+
 def top_categories_from_counts(
     counts: DataFrame, categories: DataFrame, k: int = TOP_K, by: str = "count"
 ) -> DataFrame:
     """The named top ``k`` of per-category counts ``cate_id, cnt``."""
-    return name_top(top_counts(counts, k), category_names_latest(categories), by)
+    top = top_counts(counts, k)
+    return name_top(top, names_of(top, categories), by)
 
 
 def top_categories_lines(books: DataFrame, categories: DataFrame, k: int = TOP_K, by: str = "count") -> DataFrame:
@@ -467,13 +481,16 @@ def run_top_categories(
     check_output_path(output, inputs)
     if rejects:
         check_output_path(rejects, [*inputs, stage_output, output])
+    category_lines = scan_lines(spark, categories)
+    bad = category_line_errors(category_lines).first()
+    if bad is not None:
+        raise ValueError(f"category line with fewer than two fields at {bad.file_name}:{bad.line_no}")
     checkpoint_dir(spark)
     book_lines = scan_lines(spark, books, line_numbers=False)
     groups = category_groups(book_lines).checkpoint(eager=True)
     counts = groups.where(F.col("cate_id").isNotNull()).select("cate_id", F.col("n").alias("cnt"))
     kept = write_stage(sort_by(top_counts(counts, k), by_count()), stage_output, "cate_id", inputs=inputs)
-    names = category_names_latest(scan_lines(spark, categories))
-    named = sort_by(name_top(kept, names, by), [F.col("pos")])
+    named = sort_by(name_top(kept, names_of(kept, category_lines), by), [F.col("pos")])
     write_lines(named, output, line_text("cate_id", "cnt", "cate_name"), single_file=True, inputs=inputs)
     if rejects:
         write_quarantine(book_rejects(book_lines), rejects, inputs)

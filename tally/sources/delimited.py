@@ -66,6 +66,19 @@ def pair_errors(lines: DataFrame) -> DataFrame:
     return lines.where(field_count("value", TAB) < 2).select("file_name", "line_no", "value")
 
 
+def pair_check(lines: DataFrame, key: str, value: str) -> DataFrame:
+    """No rows, with the columns of :func:`parse_pairs`; computing it fails the job
+    if any pair line has fewer than two fields.
+
+    Union it into a result that reads only some of the pairs, so every line
+    is still checked: a filter and a scan, no shuffle.
+    """
+    return pair_errors(lines).select(
+        F.raise_error(_where("line has fewer than two fields")).cast("string").alias(key),
+        F.lit(None).cast("string").alias(value),
+    )
+
+
 def scan_counts(spark: SparkSession, paths: str | Sequence[str], key: str = "count_key", cnt: str = "cnt") -> DataFrame:
     """Read saved ``key<TAB>count`` files as typed rows."""
     return parse_counts(scan_lines(spark, paths), key, cnt)

@@ -135,3 +135,16 @@ def test_category_file_named_like_reducer_output_is_read_as_names(spark, tmp_pat
     stage, out = str(tmp_path / "top10"), str(tmp_path / "named")
     catalogue.run_top_categories(spark, str(books), str(dim), stage, out)
     assert _read_output(out).decode() == "a#b\t2\tHashed\n\t1\tEmpty id\n"
+
+
+def test_top_categories_job_fails_before_writing_on_a_short_name_line(spark, tmp_path):
+    books = tmp_path / "books"
+    books.mkdir()
+    (books / "catalog.tsv").write_text(f"{FILLER}\tc1\n")
+    dim = tmp_path / "dim"
+    dim.mkdir()
+    (dim / "book_category.txt").write_text("c1\tOne\nc2\n")
+    stage, out = tmp_path / "top10", tmp_path / "named"
+    with pytest.raises(ValueError, match="book_category.txt:2"):
+        catalogue.run_top_categories(spark, str(books), str(dim), str(stage), str(out))
+    assert not stage.exists() and not out.exists()
