@@ -11,11 +11,18 @@ own sub-folder with the same rows, so the sink is exactly-once too.
 
 * Seller counts run in *update* mode: a batch writes only the sellers whose
   count changed, with their new totals, and :func:`read_seller_counts` takes
-  each seller's row from its latest batch.
+  each seller's row from its latest batch.  Every ``snapshot_every`` batches
+  the batch writes the full current state instead (marked ``full``), and
+  readers start from the latest such snapshot, so reading stays bounded as
+  batches accumulate.
 * The top categories run in *complete* mode over the per-category counts
   (one row per category, not per line): each batch re-ranks them, attaches
   the latest names and writes the top ``k``; :func:`read_top_categories`
   reads the latest batch.
+
+There is no watermark: the counts are totals over all time, so a late file
+or an old issue date is simply counted, and the state grows with the number
+of keys, not with time.
 """
 
 from __future__ import annotations
@@ -23,6 +30,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from tally.plans import catalogue, invoices
 
@@ -48,13 +56,43 @@ def read_lines_stream(
     return reader.schema(LINE_SCHEMA).format(fmt).load(path)
 
 
-def _batch_writer(sink: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
+def _latest_per_key(rows: DataFrame, key: str, cnt: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.max_by(cnt, "batch_id").alias(cnt))
+
+
+def _upsert_writer(sink: str, key: str, cnt: str, snapshot_every: int):
+    sink = sink.rstrip("/")
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        rows = changed.select(key, cnt)
+        full = bool(snapshot_every) and batch_id > 0 and batch_id % snapshot_every == 0
+        if full:
+            # Only earlier batches are read, so a replay of this batch writes the same rows.
+            earlier = _sink_rows(changed.sparkSession, sink, before=batch_id)
+            if earlier is not None:
+                merged = earlier.select(key, cnt, "batch_id").unionByName(
+                    rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+                )
+                rows = _latest_per_key(merged, key, cnt)
+        rows.withColumn("full", F.lit(full)).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     return write
 
 
+def _sink_rows(spark: SparkSession, sink: str, before: int | None = None) -> DataFrame | None:
+    """Rows of an upsert sink from its latest snapshot on (only batches before ``before``)."""
+    try:
+        rows = spark.read.parquet(sink)
+    except AnalysisException:
+        return None
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
+    last_full = rows.where(F.col("full")).agg(F.max("batch_id")).first()[0]
+    if last_full is not None:
+        rows = rows.where(F.col("batch_id") >= last_full)
+    return rows
+
+
 def _start(
     result: DataFrame,
     mode: str,
@@ -88,21 +126,23 @@ def start_seller_counts(
     available_now: bool = False,
     name: str | None = None,
     state_partitions: int | None = None,
+    snapshot_every: int = 100,
 ) -> StreamingQuery:
     """Count accepted invoice lines per seller as they arrive, upserting into ``sink``.
 
     ``available_now`` processes what has landed and stops, for scheduled runs.
     ``state_partitions`` sizes the state store on the first run (the session's
     shuffle partitions otherwise); later runs keep the checkpoint's number.
+    Every ``snapshot_every`` batches the sink gets the full state (0: never).
     """
     counts = invoices.seller_counts(lines)
-    return _start(counts, "update", _batch_writer(sink), checkpoint, available_now, name, state_partitions)
+    writer = _upsert_writer(sink, "seller_code", "cnt", snapshot_every)
+    return _start(counts, "update", writer, checkpoint, available_now, name, state_partitions)
 
 
 def read_seller_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """The current ``seller_code, cnt`` of a seller-count sink."""
-    rows = spark.read.parquet(sink)
-    return rows.groupBy("seller_code").agg(F.max_by("cnt", "batch_id").alias("cnt"))
+    """The current ``seller_code, cnt`` of a seller-count sink, read from its latest snapshot on."""
+    return _latest_per_key(_sink_rows(spark, sink), "seller_code", "cnt")
 
 
 def start_top_categories(

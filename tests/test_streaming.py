@@ -27,10 +27,14 @@ def test_seller_counts_survive_restarts_without_recounting(spark, tmp_path):
             _land(landing, name, lines)
             everything += lines
         query = streaming.start_seller_counts(
-            streaming.read_lines_stream(spark, str(landing)), sink, checkpoint, available_now=True
+            streaming.read_lines_stream(spark, str(landing)), sink, checkpoint, available_now=True,
+            snapshot_every=2,
         )
         query.awaitTermination()
     got = dict(streaming.read_seller_counts(spark, sink).collect())
+    # Batch 2 holds the whole state, so reading starts there.
+    snapshot = spark.read.parquet(sink).where("batch_id = 2")
+    assert snapshot.where("full").count() == snapshot.count() == 4
     batch = spark.createDataFrame([("x", i, v) for i, v in enumerate(everything)], "file_name string, line_no bigint, value string")
     assert got == dict(invoices.seller_counts(batch).collect()) == {"S1": 2, "S2": 2, "S3": 2, "6": 1}
 
