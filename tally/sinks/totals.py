@@ -7,6 +7,11 @@ write, so its new totals and its file list are committed together: a rerun
 over files already taken in adds nothing.  The current total of a key is its
 row in the latest version that holds it.
 
+The first version, and every ``snapshot_every``-th one after it, holds the
+full state instead (every key and every file taken in so far, marked
+``full``); readers start from the latest full version, so reading stays
+bounded however many updates have run.
+
 One writer at a time is assumed; readers may run alongside.
 """
 
@@ -19,47 +24,60 @@ from pyspark.sql.utils import AnalysisException
 from tally.operators.aggregate import merge_counts
 
 
-def _rows(spark: SparkSession, path: str) -> DataFrame | None:
+def _all_rows(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException:
         return None
 
 
-def _write_version(rows: DataFrame, path: str, version: int) -> None:
-    rows.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/version={version}")
+def _current_rows(spark: SparkSession, path: str) -> DataFrame:
+    rows = spark.read.parquet(path)
+    last_full = rows.where(F.col("full")).agg(F.max("version")).first()[0]
+    return rows if last_full is None else rows.where(F.col("version") >= last_full)
+
 
+def _write_version(rows: DataFrame, path: str, version: int, full: bool) -> None:
+    rows = rows.withColumn("full", F.lit(full))
+    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/version={version}")
 
-def _next_version(rows: DataFrame | None) -> int:
-    if rows is None:
-        return 0
-    latest = rows.agg(F.max("version")).first()[0]
-    return 0 if latest is None else latest + 1
+
+def _markers(files: DataFrame, key_type, key: str, cnt: str) -> DataFrame:
+    return files.select(
+        F.lit(None).cast(key_type).alias(key),
+        F.lit(None).cast("long").alias(cnt),
+        F.col("file_name").alias("applied_file"),
+    )
 
 
 def create_totals(totals: DataFrame, path: str, key: str, cnt: str = "cnt") -> None:
     """Start a totals table at ``path`` from ``key, cnt`` rows (summed per key)."""
     spark = totals.sparkSession
-    if _rows(spark, path) is not None:
+    if _all_rows(spark, path) is not None:
         raise ValueError(f"a totals table already exists at {path!r}")
     rows = merge_counts(totals.select(key, cnt), key, cnt).withColumn("applied_file", F.lit(None).cast("string"))
-    _write_version(rows, path, 0)
+    _write_version(rows, path, 0, full=True)
 
 
 def read_totals(spark: SparkSession, path: str, key: str, cnt: str = "cnt") -> DataFrame:
     """The current ``key, cnt`` of every key in the table."""
-    rows = spark.read.parquet(path).where(F.col(key).isNotNull())
+    rows = _current_rows(spark, path).where(F.col("applied_file").isNull())
     return rows.groupBy(key).agg(F.max_by(cnt, "version").alias(cnt))
 
 
 def applied_files(spark: SparkSession, path: str) -> DataFrame:
     """Names of the input files whose counts the table already holds."""
-    rows = spark.read.parquet(path).where(F.col("applied_file").isNotNull())
+    rows = _current_rows(spark, path).where(F.col("applied_file").isNotNull())
     return rows.select(F.col("applied_file").alias("file_name")).distinct()
 
 
 def add_to_totals(
-    spark: SparkSession, path: str, counts_per_file: DataFrame, key: str, cnt: str = "cnt"
+    spark: SparkSession,
+    path: str,
+    counts_per_file: DataFrame,
+    key: str,
+    cnt: str = "cnt",
+    snapshot_every: int = 20,
 ) -> int | None:
     """Add ``file_name, key, cnt`` partial counts of files not yet taken in.
 
@@ -67,23 +85,26 @@ def add_to_totals(
     inserted.  Returns the version written, or ``None`` when every file had
     been taken in before.
     """
-    existing = _rows(spark, path)
+    existing = _all_rows(spark, path)
     if existing is None:
         raise ValueError(f"no totals table at {path!r}")
-    version = _next_version(existing)
-    fresh = counts_per_file.join(applied_files(spark, path), "file_name", "left_anti")
+    version = existing.agg(F.max("version")).first()[0] + 1
+    taken = applied_files(spark, path)
+    fresh = counts_per_file.join(taken, "file_name", "left_anti")
     files = fresh.select("file_name").distinct()
     if files.isEmpty():
         return None
     delta = merge_counts(fresh.select(key, cnt), key, cnt)
     current = read_totals(spark, path, key, cnt).withColumnRenamed(cnt, "_old")
-    updated = delta.join(current, key, "left").select(
-        key, (F.col(cnt) + F.coalesce(F.col("_old"), F.lit(0))).alias(cnt), F.lit(None).cast("string").alias("applied_file")
-    )
-    markers = files.select(
-        F.lit(None).cast(delta.schema[key].dataType).alias(key),
-        F.lit(None).cast("long").alias(cnt),
-        F.col("file_name").alias("applied_file"),
+    full = bool(snapshot_every) and version % snapshot_every == 0
+    how = "full" if full else "left"
+    updated = delta.join(current, key, how).select(
+        key,
+        (F.coalesce(F.col(cnt), F.lit(0)) + F.coalesce(F.col("_old"), F.lit(0))).alias(cnt),
+        F.lit(None).cast("string").alias("applied_file"),
     )
-    _write_version(updated.unionByName(markers), path, version)
+    if full:
+        files = files.unionByName(taken).distinct()
+    key_type = delta.schema[key].dataType
+    _write_version(updated.unionByName(_markers(files, key_type, key, cnt)), path, version, full)
     return version

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from tally.plans import saved
+from tally.plans import invoices, saved
+from tally.sinks import totals
 
 SELLER_FILE = "stage/seller_counts/run_0000/part-r-00000"
 OTHER_RUN = "stage/seller_counts/run_0001/part-r-00000"
@@ -80,3 +81,20 @@ def test_totals_table_upserts_once_per_file(spark, rows_of, tmp_path):
     second = first.unionByName(rows_of([("efp/b.txt", 1, "3 S2 x y z w")]))
     assert saved.update_seller_totals(spark, table, second) == 2
     assert dict(saved.read_seller_totals(spark, table).collect()) == {"S1": 11, "S2": 2, "S9": 1}
+
+
+def test_totals_table_snapshots_keep_the_same_totals(spark, rows_of, tmp_path):
+    table = str(tmp_path / "totals")
+    saved.create_seller_totals(rows_of([(SELLER_FILE, 1, "S1\t10")]), table)
+    expected = {"S1": 10}
+    for day in range(1, 6):
+        lines = rows_of([(f"efp/{day}.txt", 1, f"1 S{day % 3} x y z w"), (f"efp/{day}.txt", 2, "2 S1 x y z w")])
+        per_file = invoices.seller_counts_per_file(lines)
+        assert totals.add_to_totals(spark, table, per_file, "seller_code", snapshot_every=2) == day
+        expected[f"S{day % 3}"] = expected.get(f"S{day % 3}", 0) + 1
+        expected["S1"] += 1
+        assert dict(saved.read_seller_totals(spark, table).collect()) == expected
+        # A rerun of an already counted day adds nothing, snapshot or not.
+        assert totals.add_to_totals(spark, table, per_file, "seller_code", snapshot_every=2) is None
+    full_versions = sorted(r.version for r in spark.read.parquet(table).where("full").select("version").distinct().collect())
+    assert full_versions == [0, 2, 4]
