@@ -23,6 +23,7 @@ def test_scan_lines_numbers_lines_across_splits(spark, tmp_path):
     big = [f"line {i} " + "x" * (i % 37) for i in range(5000)]
     (root / "big.txt").write_text("\n".join(big) + "\n")
     (root / "crlf.txt").write_bytes(b"a b\r\nc d\r\n\r\ne\r\n")
+    (root / "bom.txt").write_bytes("\ufeffh1\nh2\n".encode("utf-8"))
     with gzip.open(root / "zipped.txt.gz", "wt") as fh:
         fh.write("g1\ng2\n")
     (root / "_ignored.txt").write_text("no\n")
@@ -36,7 +37,8 @@ def test_scan_lines_numbers_lines_across_splits(spark, tmp_path):
     by_file = {}
     for r in rows:
         by_file.setdefault(r.file_name, []).append((r.line_no, r.value))
-    assert set(by_file) == {"big.txt", "crlf.txt", "zipped.txt.gz"}
+    assert set(by_file) == {"big.txt", "crlf.txt", "bom.txt", "zipped.txt.gz"}
+    assert sorted(by_file["bom.txt"]) == [(1, "h1"), (2, "h2")]
     assert sorted(by_file["big.txt"]) == list(enumerate(big, start=1))
     assert sorted(by_file["crlf.txt"]) == [(1, "a b"), (2, "c d"), (3, ""), (4, "e")]
     assert sorted(by_file["zipped.txt.gz"]) == [(1, "g1"), (2, "g2")]
