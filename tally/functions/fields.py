@@ -27,14 +27,15 @@ def strip_trailing(value: Column | str, sep: str) -> Column:
     return F.rtrim(_col(value), F.lit(sep))
 
 
-def raw_split(value: Column | str, sep: str) -> Column:
-    """Split after stripping trailing delimiters.
+def raw_split(value: Column | str, sep: str, limit: int = -1) -> Column:
+    """Split after stripping trailing delimiters, into at most ``limit`` parts.
 
     Differs from :func:`split_fields` only for a line made of delimiters
     alone, where it gives ``[""]`` instead of ``[]``.  Both have fewer fields
-    than any job accepts, so the acceptance tests use this cheaper form.
+    than any job accepts, so the acceptance tests use this cheaper form.  With
+    a ``limit`` the last part holds the rest of the line unsplit.
     """
-    return F.split(strip_trailing(value, sep), re.escape(sep), -1)
+    return F.split(strip_trailing(value, sep), re.escape(sep), limit)
 
 
 def _only_delimiters(value: Column, sep: str) -> Column:

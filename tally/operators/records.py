@@ -27,11 +27,14 @@ def split_lines(lines: DataFrame, sep: str, keep: Sequence[str] = LINE_KEYS) ->
 def _project(
     lines: DataFrame,
     sep: str,
+    n: int,
     accept,
     project: Mapping[str, int],
     keep: Sequence[str],
 ) -> DataFrame:
-    parts = raw_split("value", sep)
+    # Splitting into at most one part more than the fields looked at gives
+    # the same answers without cutting up the rest of a long line.
+    parts = raw_split("value", sep, max(n, *[i + 1 for i in project.values()]) + 1)
     picked = [F.get(parts, index).alias(name) for name, index in project.items()]
     return lines.where(accept(F.size(parts))).select(*keep, *picked)
 
@@ -47,7 +50,7 @@ def keep_exact_fields(
 
     Other lines are dropped silently.
     """
-    return _project(lines, sep, lambda size: size == n, project, keep)
+    return _project(lines, sep, n, lambda size: size == n, project, keep)
 
 
 def keep_min_fields(
@@ -58,7 +61,7 @@ def keep_min_fields(
     keep: Sequence[str] = LINE_KEYS,
 ) -> DataFrame:
     """Lines with ``n`` fields or more, projected to the fields named in ``project``."""
-    return _project(lines, sep, lambda size: size >= n, project, keep)
+    return _project(lines, sep, n, lambda size: size >= n, project, keep)
 
 
 def rejected_lines(

@@ -131,7 +131,7 @@ def renamed_categories(categories: DataFrame) -> DataFrame:
 
 def category_ids(categories: DataFrame) -> DataFrame:
     """Field 0 of every category line (no validation): the ids that have a name line."""
-    return categories.select(F.get(raw_split("value", TAB), 0).alias("cate_id"))
+    return categories.select(F.get(raw_split("value", TAB, 2), 0).alias("cate_id"))
 
 
 # ---------------------------------------------------------------------------
@@ -236,7 +236,7 @@ def categories_without_books(books: DataFrame, categories: DataFrame) -> DataFra
 
 def category_groups(books: DataFrame) -> DataFrame:
     """Catalogue lines per category id, every rejected line in one null group: ``cate_id, n``."""
-    fields = raw_split("value", TAB)
+    fields = raw_split("value", TAB, BOOK_MIN_FIELDS + 1)
     cate = F.when(_accepted(F.size(fields)), F.get(fields, CATEGORY_FIELD))
     return books.groupBy(cate.alias("cate_id")).agg(F.count(F.lit(1)).alias("n"))
 
@@ -247,9 +247,8 @@ def top_categories_counters(books: DataFrame, categories: DataFrame) -> DataFram
     Both inputs are grouped by key in one aggregation (rejected book lines
     in a null group) and the groups are summed, so each table is read once.
     """
-    book_key = F.when(
-        _accepted(F.size(raw_split("value", TAB))), F.get(raw_split("value", TAB), CATEGORY_FIELD)
-    )
+    fields = raw_split("value", TAB, BOOK_MIN_FIELDS + 1)
+    book_key = F.when(_accepted(F.size(fields)), F.get(fields, CATEGORY_FIELD))
     parts = books.select(F.lit(True).alias("book"), book_key.alias("key")).unionByName(
         category_ids(categories).select(F.lit(False).alias("book"), F.col("cate_id").alias("key"))
     )

@@ -106,7 +106,7 @@ def seller_groups(lines: DataFrame) -> DataFrame:
     Both the counts and the run figures follow from these groups, so one
     scan of the input serves both.
     """
-    fields = raw_split("value", SPACE)
+    fields = raw_split("value", SPACE, INVOICE_FIELDS + 1)
     seller = F.when(_accepted(F.size(fields)), F.get(fields, SELLER_FIELD))
     return lines.groupBy(seller.alias("seller_code")).agg(F.count(F.lit(1)).alias("n"))
 
@@ -136,7 +136,7 @@ def repeated_invoice_lines(lines: DataFrame) -> DataFrame:
     the pairs are then counted per text.  A text copied into a large share
     of all rows therefore never reaches one task as raw rows.
     """
-    accepted = lines.where(_accepted(F.size(raw_split("value", SPACE))))
+    accepted = lines.where(_accepted(F.size(raw_split("value", SPACE, INVOICE_FIELDS + 1))))
     return (
         accepted.groupBy("value")
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("file_name").alias("files"))

@@ -32,7 +32,7 @@ def parse_counts(
     The count may carry a sign and surrounding spaces; it must fit 64 bits.
     A line without a valid count fails the job.
     """
-    parts = raw_split("value", TAB)
+    parts = raw_split("value", TAB, 3)
     text = F.get(parts, 1)
     value = F.when(count_text_is_integer(text), F.trim(text, F.lit(" ")).try_cast("long")).otherwise(
         F.raise_error(_where("not a valid count line"))
@@ -42,7 +42,7 @@ def parse_counts(
 
 def count_errors(lines: DataFrame) -> DataFrame:
     """The count lines :func:`parse_counts` would fail on, untouched."""
-    text = F.get(raw_split("value", TAB), 1)
+    text = F.get(raw_split("value", TAB, 3), 1)
     valid = F.coalesce(count_text_is_integer(text), F.lit(False))
     return lines.where(~valid).select("file_name", "line_no", "value")
 
@@ -54,7 +54,7 @@ def parse_pairs(
 
     Further fields are ignored.  A line with fewer than two fields fails the job.
     """
-    parts = raw_split("value", TAB)
+    parts = raw_split("value", TAB, 3)
     checked = F.when(F.size(parts) >= 2, F.get(parts, 1)).otherwise(
         F.raise_error(_where("line has fewer than two fields"))
     )
