@@ -453,46 +453,44 @@ def top_categories_approx_from_tables(spark: SparkSession, tables_dir: str) -> D
 # File-to-file job
 
 
-def run_top_categories(
-    spark: SparkSession,
-    books: str | Sequence[str],
-    categories: str | Sequence[str],
+def write_top_categories(
+    books: DataFrame,
+    categories: DataFrame,
     stage_output: str,
     output: str,
     by: str = "count",
     rejects: str | None = None,
     k: int = TOP_K,
+    inputs: Sequence[str] = (),
 ) -> dict[str, int]:
-    """Read catalogue and category files as text lines and write the named top ``k``.
-
-    The unnamed top ``k`` (``cate_id<TAB>cnt``) is written to ``stage_output``
-    as a kept result and read back from there; ``output`` gets
-    ``cate_id<TAB>cnt<TAB>name`` lines, a missing name printed as ``null``,
-    by count or by id.  Both outputs are replaced; a target overlapping an
-    input, or each other, is refused.  Returns the run figures (book lines
-    read and accepted, categories found), taken from the same checkpointed
-    per-category groups as the top ``k``, so the catalogue is scanned once.
+    """Write the named top ``k`` of a catalogue lines table and a name lines table.
+
+    Every name line is checked first, so a short one fails the job before
+    anything is written.  The unnamed top ``k`` (``cate_id<TAB>cnt``) is
+    written to ``stage_output`` as a kept result and read back from there;
+    ``output`` gets ``cate_id<TAB>cnt<TAB>name`` lines, a missing name printed
+    as ``null``, by count or by id.  Both outputs are replaced; a target
+    overlapping an input, or each other, is refused.  Returns the run figures
+    (book lines read and accepted, categories found), taken from the same
+    checkpointed per-category groups as the top ``k``, so the catalogue is
+    scanned once.
     """
-    books = [books] if isinstance(books, str) else list(books)
-    categories = [categories] if isinstance(categories, str) else list(categories)
-    inputs = [*books, *categories]
+    inputs = [*inputs, *books.inputFiles(), *categories.inputFiles()]
     check_output_path(stage_output, [*inputs, output])
     check_output_path(output, inputs)
     if rejects:
         check_output_path(rejects, [*inputs, stage_output, output])
-    category_lines = scan_lines(spark, categories)
-    bad = category_line_errors(category_lines).first()
+    bad = category_line_errors(categories).first()
     if bad is not None:
         raise ValueError(f"category line with fewer than two fields at {bad.file_name}:{bad.line_no}")
-    checkpoint_dir(spark)
-    book_lines = scan_lines(spark, books, line_numbers=False)
-    groups = category_groups(book_lines).checkpoint(eager=True)
+    checkpoint_dir(books.sparkSession)
+    groups = category_groups(books).checkpoint(eager=True)
     counts = groups.where(F.col("cate_id").isNotNull()).select("cate_id", F.col("n").alias("cnt"))
     kept = write_stage(sort_by(top_counts(counts, k), by_count()), stage_output, "cate_id", inputs=inputs)
-    named = sort_by(name_top(kept, names_of(kept, category_lines), by), [F.col("pos")])
+    named = sort_by(name_top(kept, names_of(kept, categories), by), [F.col("pos")])
     write_lines(named, output, line_text("cate_id", "cnt", "cate_name"), single_file=True, inputs=inputs)
     if rejects:
-        write_quarantine(book_rejects(book_lines), rejects, inputs)
+        write_quarantine(book_rejects(books), rejects, inputs)
     accepted = F.coalesce(F.sum(F.when(F.col("cate_id").isNotNull(), F.col("n"))), F.lit(0))
     return groups.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("book_lines"),
@@ -501,6 +499,29 @@ def run_top_categories(
     ).first().asDict()
 
 
+def run_top_categories(
+    spark: SparkSession,
+    books: str | Sequence[str],
+    categories: str | Sequence[str],
+    stage_output: str,
+    output: str,
+    by: str = "count",
+    rejects: str | None = None,
+    k: int = TOP_K,
+) -> dict[str, int]:
+    """Read catalogue and category files as text lines and write the named top ``k``,
+    as :func:`write_top_categories` does."""
+    books = [books] if isinstance(books, str) else list(books)
+    categories = [categories] if isinstance(categories, str) else list(categories)
+    inputs = [*books, *categories]
+    check_output_path(stage_output, [*inputs, output])
+    check_output_path(output, inputs)
+    book_lines = scan_lines(spark, books, line_numbers=False)
+    return write_top_categories(
+        book_lines, scan_lines(spark, categories), stage_output, output, by, rejects, k, inputs
+    )
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in DuckDB SQL over the line tables, as an independent check.
 

@@ -273,28 +273,28 @@ def repeated_invoice_lines_from_tables(spark: SparkSession, tables_dir: str) ->
 # File-to-file jobs
 
 
-def run_seller_counts(
-    spark: SparkSession,
-    inputs: str | Sequence[str],
+def write_seller_counts(
+    lines: DataFrame,
     output: str,
     order: str = "code",
     rejects: str | None = None,
     single_file: bool = False,
+    inputs: Sequence[str] = (),
 ) -> dict[str, int]:
-    """Read invoice files as text lines and write ``seller_code<TAB>cnt`` lines.
+    """Write ``seller_code<TAB>cnt`` lines of a lines table to ``output``, in ``order``.
 
     ``order`` is as for :func:`ranked_sellers`; ``"code"`` is the plain count
-    job.  Earlier output is replaced.  With ``rejects``, the dropped lines
-    are kept there as Parquet for inspection.  Returns the run figures
-    (lines read, accepted, rejected, sellers), taken from the same grouped
-    result as the counts, which is checkpointed so the input is scanned once.
+    job.  Earlier output is replaced; a target overlapping ``inputs`` or the
+    table's own files is refused.  With ``rejects``, the dropped lines are
+    kept there as Parquet for inspection.  Returns the run figures (lines
+    read, accepted, rejected, sellers), taken from the same grouped result as
+    the counts, which is checkpointed so the input is scanned once.
     """
-    inputs = [inputs] if isinstance(inputs, str) else list(inputs)
+    inputs = [*inputs, *lines.inputFiles()]
     if rejects:
         check_output_path(rejects, [*inputs, output])
     check_output_path(output, inputs)
-    checkpoint_dir(spark)
-    lines = scan_lines(spark, inputs, line_numbers=False)
+    checkpoint_dir(lines.sparkSession)
     groups = seller_groups(lines).checkpoint(eager=True)
     counts = groups.where(F.col("seller_code").isNotNull()).select("seller_code", F.col("n").alias("cnt"))
     write_tsv(sort_by(counts, seller_order(order)), output, ["seller_code", "cnt"], single_file, inputs)
@@ -303,6 +303,22 @@ def run_seller_counts(
     return counters_from_groups(groups).first().asDict()
 
 
+def run_seller_counts(
+    spark: SparkSession,
+    inputs: str | Sequence[str],
+    output: str,
+    order: str = "code",
+    rejects: str | None = None,
+    single_file: bool = False,
+) -> dict[str, int]:
+    """Read invoice files as text lines and write their seller counts, as
+    :func:`write_seller_counts` does."""
+    inputs = [inputs] if isinstance(inputs, str) else list(inputs)
+    check_output_path(output, inputs)
+    lines = scan_lines(spark, inputs, line_numbers=False)
+    return write_seller_counts(lines, output, order, rejects, single_file, inputs)
+
+
 def run_seller_ranking_lines(spark: SparkSession, inputs: str | Sequence[str], output: str) -> None:
     """Write the tie-broken seller ranking as text, one line per seller."""
     inputs = [inputs] if isinstance(inputs, str) else list(inputs)
