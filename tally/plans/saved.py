@@ -201,6 +201,32 @@ def lines_tagged_by_path_from_tables(spark: SparkSession, tables_dir: str) -> Da
 # File-to-file jobs
 
 
+def write_seller_ranking_from_saved(count_lines: DataFrame, output: str, inputs: Sequence[str] = ()) -> None:
+    """Merge the saved seller counts of a count lines table and write the ranking,
+    ties by code, as ``seller_code<TAB>cnt`` lines, replacing earlier output."""
+    ranked = sort_by(saved_seller_counts_merged(count_lines), count_desc_key_asc("seller_code"))
+    write_lines(ranked, output, line_text("seller_code", "cnt"), inputs=[*inputs, *count_lines.inputFiles()])
+
+
+def write_top_categories_from_saved(
+    count_lines: DataFrame,
+    category_lines: DataFrame,
+    output: str,
+    k: int = catalogue.TOP_K,
+    inputs: Sequence[str] = (),
+) -> None:
+    """Merge saved per-shard category counts and write the named top ``k`` as
+    ``cate_id<TAB>cnt<TAB>name`` lines, a missing name printed as ``null``."""
+    named = top_categories_from_saved(count_lines, category_lines, k)
+    write_lines(
+        sort_by(named, [F.col("pos")]),
+        output,
+        line_text("cate_id", "cnt", "cate_name"),
+        single_file=True,
+        inputs=[*inputs, *count_lines.inputFiles(), *category_lines.inputFiles()],
+    )
+
+
 def run_seller_ranking_from_saved(
     spark: SparkSession, saved: str | Sequence[str], output: str, root: str | None = None
 ) -> None:
@@ -213,8 +239,7 @@ def run_seller_ranking_from_saved(
     lines = scan_lines(spark, saved, root=root)
     if root is None:
         lines = as_saved(lines, SELLER_COUNTS_PREFIX)
-    ranked = sort_by(saved_seller_counts_merged(lines), count_desc_key_asc("seller_code"))
-    write_lines(ranked, output, line_text("seller_code", "cnt"), inputs=saved)
+    write_seller_ranking_from_saved(lines, output, saved)
 
 
 def run_top_categories_from_saved(
@@ -224,18 +249,11 @@ def run_top_categories_from_saved(
     output: str,
     k: int = catalogue.TOP_K,
 ) -> None:
-    """Merge saved per-shard category counts and write the named top ``k`` as text."""
+    """Merge saved per-shard category count files and write the named top ``k`` as text."""
     saved = [saved] if isinstance(saved, str) else list(saved)
     categories = [categories] if isinstance(categories, str) else list(categories)
     lines = as_saved(scan_lines(spark, saved), CATEGORY_COUNTS_PREFIX)
-    named = top_categories_from_saved(lines, scan_lines(spark, categories), k)
-    write_lines(
-        sort_by(named, [F.col("pos")]),
-        output,
-        line_text("cate_id", "cnt", "cate_name"),
-        single_file=True,
-        inputs=[*saved, *categories],
-    )
+    write_top_categories_from_saved(lines, scan_lines(spark, categories), output, k, [*saved, *categories])
 
 
 # ---------------------------------------------------------------------------
