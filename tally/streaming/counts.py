@@ -173,5 +173,6 @@ def start_top_categories(
 def read_top_categories(spark: SparkSession, sink: str) -> DataFrame:
     """The named top categories written by the latest batch: ``cate_id, cnt, cate_name, pos``."""
     rows = spark.read.parquet(sink)
-    latest = rows.agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(latest, "batch_id").select("cate_id", "cnt", "cate_name", "pos")
+    latest = rows.agg(F.max("batch_id")).first()[0]
+    # A literal batch id lets the scan skip every other batch folder.
+    return rows.where(F.col("batch_id") == F.lit(latest)).select("cate_id", "cnt", "cate_name", "pos")
