@@ -71,3 +71,24 @@ def test_saved_merge_and_update_agree(tables):
     fresh = dict(invoices.seller_counts(lines).collect())
     updated = dict(saved.seller_counts_update(counts, lines).collect())
     assert updated == {k: merged.get(k, 0) + fresh.get(k, 0) for k in set(merged) | set(fresh)}
+
+
+def test_lookup_without_broadcast_gives_the_same_rows(spark, tables):
+    books, cats = tables["book_lines"], tables["category_lines"]
+    expected = _rows(catalogue.books_named(books, cats), "file_name", "line_no", "cate_id", "cate_name")
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    old = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        df = catalogue.books_named(books, cats)
+        got = _rows(df, "file_name", "line_no", "cate_id", "cate_name")
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert got == expected
