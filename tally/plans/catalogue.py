@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.fields import TAB, raw_split
 from tally.operators.aggregate import count_by
-from tally.operators.lookup import first_and_last, keys_without_match, latest_by, left_lookup
+from tally.operators.lookup import first_and_last, keys_without_match, latest_by, left_lookup, left_lookup_facts
 from tally.operators.rank import (
     count_desc_key_desc,
     key_asc,
@@ -219,7 +219,7 @@ def category_counts_named(books: DataFrame, categories: DataFrame) -> DataFrame:
 
 def books_named(books: DataFrame, categories: DataFrame) -> DataFrame:
     """Every accepted catalogue line with its category's latest name, or null."""
-    named = left_lookup(book_categories(books), category_names_latest(categories), "cate_id")
+    named = left_lookup_facts(book_categories(books), category_names_latest(categories), "cate_id")
     return named.select("file_name", "line_no", "cate_id", "cate_name")
 
 

@@ -73,22 +73,27 @@ def test_saved_merge_and_update_agree(tables):
     assert updated == {k: merged.get(k, 0) + fresh.get(k, 0) for k in set(merged) | set(fresh)}
 
 
-def test_lookup_without_broadcast_gives_the_same_rows(spark, tables):
-    books, cats = tables["book_lines"], tables["category_lines"]
-    expected = _rows(catalogue.books_named(books, cats), "file_name", "line_no", "cate_id", "cate_name")
-    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
-    old = {k: spark.conf.get(k, None) for k in keys}
+def test_lookup_without_broadcast_spreads_hot_keys(spark):
+    from pyspark.sql import functions as F
+
+    from tally.operators.lookup import left_lookup_facts
+
+    # A third of the facts share one key.
+    facts = spark.range(3000).select(
+        F.col("id").alias("line_no"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 50).cast("string"))).alias("key"),
+    )
+    dim = spark.range(50).select(F.concat(F.lit("k"), F.col("id").cast("string")).alias("key"), F.lit("name").alias("name"))
+    dim = dim.unionByName(spark.createDataFrame([("hot", "Hot"), ("unused", "x")], "key string, name string"))
+    expected = sorted((r.key, r.line_no, r.name) for r in facts.join(dim, "key", "left").collect())
+    salted = left_lookup_facts(facts, dim, "key", broadcast_rows=0, hot_keys=4, salts=8)
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+    old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        for k in keys:
-            spark.conf.set(k, "-1")
-        df = catalogue.books_named(books, cats)
-        got = _rows(df, "file_name", "line_no", "cate_id", "cate_name")
-        plan = df._jdf.queryExecution().executedPlan().toString()
+        rows = salted.select("key", "line_no", "name", F.spark_partition_id().alias("part")).collect()
     finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
-    assert got == expected
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
+    assert sorted((r.key, r.line_no, r.name) for r in rows) == expected
+    assert len({r.part for r in rows if r.key == "hot"}) > 1

@@ -66,6 +66,6 @@ def test_per_file_top_limits_before_the_shuffle(spark, tables):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_lookup_side_is_not_broadcast_by_hint(spark, tables):
+def test_small_lookup_is_broadcast_after_its_size_check(spark, tables):
     df = catalogue.books_named_from_tables(spark, tables)
-    assert "broadcast" not in df._jdf.queryExecution().analyzed().toString().lower()
+    assert "BroadcastHashJoin" in _plan(df) and "SortMergeJoin" not in _plan(df)
