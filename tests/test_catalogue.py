@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tally.operators.rank import top_k
 from tally.plans import catalogue
+from plan_text import physical_plan
 
 FILLER = "\t".join(["b", "978", "title", "author", "pub", "2000", "9.99", "100", "en", "paper"])
 BOOKS = {"c01": 5, "c02": 4, "c03": 3, "c04": 3, "c05": 1, "c06": 1,
@@ -142,12 +143,12 @@ def test_approx_top_within_error(spark, data_dir):
 
 
 def test_no_python_evaluation_in_plans(books, categories):
-    plan = catalogue.top_categories(books, categories)._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(catalogue.top_categories(books, categories))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_top_k_plans_as_bounded_take(books):
-    plan = catalogue.top_categories_stage(books)._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(catalogue.top_categories_stage(books))
     assert "TakeOrderedAndProject" in plan
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tally.plans import catalogue, invoices, saved
+from plan_text import physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -87,7 +88,7 @@ def test_lookup_without_broadcast_spreads_hot_keys(spark):
     dim = dim.unionByName(spark.createDataFrame([("hot", "Hot"), ("unused", "x")], "key string, name string"))
     expected = sorted((r.key, r.line_no, r.name) for r in facts.join(dim, "key", "left").collect())
     salted = left_lookup_facts(facts, dim, "key", broadcast_rows=0, hot_keys=4, salts=8)
-    plan = salted._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(salted)
     assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
     old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

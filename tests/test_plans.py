@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tally.plans import catalogue, invoices, saved
+from plan_text import physical_plan
 
 
 def _queries():
@@ -15,7 +16,7 @@ def _queries():
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    return physical_plan(df)
 
 
 @pytest.fixture(scope="module")

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from tally.operators.rank import count_desc, sort_within_partitions, top_k_per_group, with_position
+from plan_text import physical_plan
 
 
 def test_global_positions_match_a_python_sort(spark):
@@ -53,8 +54,8 @@ def test_sort_within_partitions_does_not_shuffle(spark):
     rows = [(f"k{i % 50}", (i * 7919) % 13) for i in range(500)]
     df = spark.createDataFrame(rows, "key string, cnt bigint").repartition(4)
     local = sort_within_partitions(df, [F.col("cnt"), F.col("key")])
-    plan = local._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == df._jdf.queryExecution().executedPlan().toString().count("Exchange")
+    plan = physical_plan(local)
+    assert plan.count("Exchange") == physical_plan(df).count("Exchange")
     for part in local.rdd.glom().collect():
         assert [(r.cnt, r.key) for r in part] == sorted((r.cnt, r.key) for r in part)
 
