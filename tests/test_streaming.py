@@ -58,3 +58,24 @@ def test_top_categories_stream_matches_batch(spark, tmp_path, lines_of):
     expected = [tuple(r) for r in catalogue.top_categories(lines_of(all_lines), categories).orderBy("pos").collect()]
     assert got == expected
     assert got[0][:3] == ("c1", 9, "One")
+
+
+def test_stop_in_the_middle_of_a_backlog_then_resume(spark, tmp_path):
+    import time
+
+    landing, sink, checkpoint = tmp_path / "landing", str(tmp_path / "sink"), str(tmp_path / "checkpoint")
+    for day in range(1, 5):
+        _land(landing, f"day{day}.txt", [f"{day} S{day % 2} a b c d", f"{day}b S9 a b c d"])
+    stream = streaming.read_lines_stream(spark, str(landing), max_files_per_trigger=1)
+    query = streaming.start_seller_counts(stream, sink, checkpoint)
+    deadline = time.time() + 120
+    while (query.lastProgress is None or query.lastProgress["batchId"] < 0) and time.time() < deadline:
+        time.sleep(0.5)
+    query.stop()
+    first_run = spark.read.parquet(sink).select("batch_id").distinct().count()
+    assert 1 <= first_run < 4
+    resumed = streaming.start_seller_counts(
+        streaming.read_lines_stream(spark, str(landing), max_files_per_trigger=1), sink, checkpoint, available_now=True
+    )
+    resumed.awaitTermination()
+    assert dict(streaming.read_seller_counts(spark, sink).collect()) == {"S0": 2, "S1": 2, "S9": 4}
