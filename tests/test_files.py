@@ -150,3 +150,30 @@ def test_top_categories_job_fails_before_writing_on_a_short_name_line(spark, tmp
     with pytest.raises(ValueError, match="book_category.txt:2"):
         catalogue.run_top_categories(spark, str(books), str(dim), str(stage), str(out))
     assert not stage.exists() and not out.exists()
+
+
+def test_scan_lines_with_files_packed_together_and_split_apart(spark, tmp_path):
+    root = tmp_path / "packed"
+    root.mkdir()
+    expected = {}
+    for i in range(30):
+        lines = [f"f{i} line {j}" for j in range(i % 7 + 1)]
+        (root / f"small_{i:02d}.txt").write_text("\n".join(lines) + "\n")
+        expected[f"small_{i:02d}.txt"] = lines
+    big = [f"big {j} " + "y" * (j % 50) for j in range(3000)]
+    (root / "big.txt").write_text("\n".join(big) + "\n")
+    expected["big.txt"] = big
+    settings = {"spark.sql.files.maxPartitionBytes": "8192", "spark.sql.files.openCostInBytes": "1"}
+    old = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = scan_lines(spark, str(root), root=str(root)).collect()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    got = {}
+    for r in rows:
+        got.setdefault(r.file_name, []).append((r.line_no, r.value))
+    assert {name: [v for _, v in sorted(pairs)] for name, pairs in got.items()} == expected
+    assert all(sorted(n for n, _ in pairs) == list(range(1, len(pairs) + 1)) for pairs in got.values())
