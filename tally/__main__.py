@@ -66,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("sink")
         p.add_argument("--checkpoint", help="defaults to a folder below spark.checkpoint.dir")
         p.add_argument("--once", action="store_true", help="process what has landed, then stop")
+        p.add_argument("--max-files", type=int, help="files per micro-batch, to bound a backlog's batches")
     return parser
 
 
@@ -93,7 +94,7 @@ def main(argv: list[str] | None = None) -> None:
         saved.update_seller_totals(spark, args.table, scan_lines(spark, args.inputs, line_numbers=False))
     else:
         checkpoint = args.checkpoint or f"{checkpoint_dir(spark).rstrip('/')}/{args.job}"
-        lines = streaming.read_lines_stream(spark, args.landing)
+        lines = streaming.read_lines_stream(spark, args.landing, max_files_per_trigger=args.max_files)
         if args.job == "stream-seller-counts":
             query = streaming.start_seller_counts(lines, args.sink, checkpoint, available_now=args.once)
         else:

@@ -50,5 +50,6 @@ def test_every_job_runs_from_the_command_line(spark, tmp_path, capsys):
     main(["update-seller-totals", table, str(efp)])
     assert dict(saved.read_seller_totals(spark, table).collect()) == {"S1": 7, "S2": 1, "S9": 1}
 
-    main(["stream-seller-counts", str(efp), str(tmp_path / "live"), "--checkpoint", str(tmp_path / "ck"), "--once"])
+    main(["stream-seller-counts", str(efp), str(tmp_path / "live"), "--checkpoint", str(tmp_path / "ck"), "--once",
+          "--max-files", "1"])
     assert dict(read_seller_counts(spark, str(tmp_path / "live")).collect()) == {"S1": 2, "S2": 1}
