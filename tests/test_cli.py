@@ -5,7 +5,7 @@ from pathlib import Path
 
 from tally.__main__ import main
 from tally.plans import saved
-from tally.streaming.counts import read_seller_counts
+from tally.streaming.counts import read_seller_counts, read_top_categories
 
 FILLER = "\t".join(["b", "978", "title", "author", "pub", "2000", "9.99", "100", "en", "paper"])
 
@@ -53,3 +53,9 @@ def test_every_job_runs_from_the_command_line(spark, tmp_path, capsys):
     main(["stream-seller-counts", str(efp), str(tmp_path / "live"), "--checkpoint", str(tmp_path / "ck"), "--once",
           "--max-files", "1"])
     assert dict(read_seller_counts(spark, str(tmp_path / "live")).collect()) == {"S1": 2, "S2": 1}
+
+    main(["stream-top-categories", str(books), str(dim), str(tmp_path / "live_top"), "--checkpoint",
+          str(tmp_path / "ck_top"), "--once"])
+    assert [tuple(r) for r in read_top_categories(spark, str(tmp_path / "live_top")).orderBy("pos").collect()] == [
+        ("c1", 2, "One", 1), ("c2", 1, None, 2),
+    ]
