@@ -71,6 +71,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Run the job named on the command line (``argv``, or the process arguments)."""
     args = _parser().parse_args(argv)
     spark = build_session(master=args.master)
     if args.job == "seller-counts":
