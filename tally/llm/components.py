@@ -11,24 +11,25 @@ from tally.session import checkpoint_dir
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``id, component`` for every node of ``links``; component is the smallest id that can be reached.
 
-    Each pass gives a node the smallest label among its neighbours, then the label of that
-    label, so the number of passes grows with the logarithm of a component's diameter.  Only
-    ids and labels move; a pass ends in a reliable checkpoint, so a lost executor costs one pass.
-    A link with a null end is no link.
+    In each pass every node moves to its smallest neighbour, and on from there, and links are drawn
+    between the places where their ends are now.  Links within one place go, so each pass has far
+    fewer than the one before.  Only ids move; a pass ends in a reliable checkpoint, so a lost executor
+    costs one pass.  A link with a null end is no link.
     """
     checkpoint_dir(links.sparkSession)
-    links = links.select(F.col(a).alias("id"), F.col(b).alias("other")).where("id != other")
-    links = links.unionAll(links.select(F.col("other").alias("id"), F.col("id").alias("other"))).checkpoint()
-    labels = links.groupBy("id").agg(F.least("id", F.min("other")).alias("component")).checkpoint()
-    while True:
-        near = (
-            links.join(labels.select(F.col("id").alias("other"), "component"), "other")
-            .groupBy("id")
-            .agg(F.min("component").alias("near"))
-        )
-        lower = labels.join(near, "id").select("id", F.col("component").alias("was"), F.least("component", "near").alias("label"))
-        lower = lower.checkpoint()
-        parents = lower.select(F.col("id").alias("label"), F.col("label").alias("component"))
-        labels = lower.join(parents, "label").select("id", "component", (F.col("component") != F.col("was")).alias("changed")).checkpoint()
-        if not labels.where("changed").take(1):
-            return labels.select("id", "component")
+    links = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a != b").checkpoint()
+    places = None
+    while places is None or links.take(1):
+        ends = links.unionAll(links.select("b", "a")).groupBy("a").agg(F.least("a", F.min("b")).alias("b")).checkpoint()
+        for _ in range(2):
+            ends = _follow(ends, "b", ends)
+        ends = ends.checkpoint()
+        places = ends if places is None else _follow(places, "b", ends).checkpoint()
+        links = _follow(_follow(links, "a", ends), "b", ends).where("a != b").distinct().checkpoint()
+    return places.select(F.col("a").alias("id"), F.col("b").alias("component"))
+
+
+def _follow(pairs: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+    """``pairs`` with ``column`` moved on; a node without a move stays."""
+    moves = moves.select(F.col("a").alias(column), F.col("b").alias("_to"))
+    return pairs.join(moves, column, "left").withColumn(column, F.coalesce("_to", column)).select("a", "b")

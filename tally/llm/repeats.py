@@ -39,7 +39,7 @@ _RUNS = "block int, final boolean, starts binary, counts binary"
 
 def _anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor: first window, number of windows, hash of the anchor, hash of all they cover."""
-    spread = min(SPREAD, 1 << (length // 2).bit_length() - 1)
+    spread = min(SPREAD, 1 << ((2 * length // 3).bit_length() - 1))
     size = length - spread + 1
     found = [np.zeros((0, 4), np.uint64)]
     for a in range(0, len(data) - length + 1, SEGMENT):
@@ -296,5 +296,5 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
 
 def removed_repeats_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of all ``documents`` without the passages that earlier ones have."""
-    cut = remove_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
+    cut = remove_repeats(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept_text", 256).alias("kept_sha256"))
