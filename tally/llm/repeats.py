@@ -9,8 +9,9 @@ three passes, and a suffix leaves as soon as no other shares its digits:
    pass moves one value for about 17 suffixes.
 2. The next digit is everything that the windows around one anchor cover.  Where another document
    has all of it, all these windows are repeated.
-3. Windows around the anchors that are left, mostly at the ends of repeated passages, are
-   compared whole.
+3. Of the windows around other anchors, each has the bytes right before the anchor or those right after
+   it.  Where neither is the same elsewhere, the anchor alone is repeated.  Windows that are left, mostly at
+   the ends of repeated passages, are compared whole.
 
 A pass deals its keys out by value.  A document block sends a key at most once, for its smallest
 document, so a passage that every document has costs one key for each block.
@@ -32,16 +33,21 @@ SPREAD = 32
 SEGMENT = 1 << 17
 
 _U64 = np.uint64
-_PACKS = "bucket int, block int, keys binary, wholes binary, docs binary, starts binary, counts binary"
-_PACK_NAMES = ["keys", "wholes", "docs", "starts", "counts"]
+_PACKS = "bucket int, block int, keys binary, wholes binary, docs binary, starts binary, counts binary, sides binary"
+_PACK_NAMES = ["keys", "wholes", "docs", "starts", "counts", "sides"]
 _RUNS = "block int, final boolean, starts binary, counts binary"
 
 
 def _anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: first window, number of windows, hash of the anchor, hash of all they cover."""
+    """Runs of windows with one anchor: first window, number of windows, hash of the anchor, hash of all they cover, hashes of its sides.
+
+    The sides are 16 bits each for half of a window's other bytes before the anchor, and after it; 0 where no
+    window of the run has so many there.
+    """
     spread = min(SPREAD, 1 << ((2 * length // 3).bit_length() - 1))
     size = length - spread + 1
-    found = [np.zeros((0, 4), np.uint64)]
+    side = spread // 2
+    found = [np.zeros((0, 5), np.uint64)]
     for a in range(0, len(data) - length + 1, SEGMENT):
         part = data[a : a + SEGMENT + length - 1]
         windows = len(part) - length + 1
@@ -66,7 +72,11 @@ def _anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndar
         stop = valid[:-1] & (~valid[1:] | np.append(anchor[1:windows] != anchor[: windows - 1], True))
         first, last = np.flatnonzero(new), np.flatnonzero(stop)
         whole = span_hash(sums, first, last + length)
-        found.append(np.stack([(first + a).astype(np.uint64), (last - first + 1).astype(np.uint64), rank[anchor[first]], whole], axis=1))
+        at = anchor[first]
+        left = np.where(at - first >= side, span_hash(sums, np.maximum(at - side, 0), at + size) & _U64(0xFFFE) | _U64(1), 0)
+        right = np.where(last + length - at - size >= side, span_hash(sums, at, np.minimum(at + size + side, len(part))) & _U64(0xFFFE) | _U64(1), 0)
+        columns = (first + a).astype(np.uint64), (last - first + 1).astype(np.uint64), rank[at], whole, left << _U64(16) | right
+        found.append(np.stack(columns, axis=1))
     return tuple(np.concatenate(found).T)
 
 
@@ -129,16 +139,16 @@ def _shared(table: pa.Table) -> pa.Table:
 def _second_pass(length: int, buckets: int):
     def run(key: tuple, table: pa.Table, shared: pa.Table) -> pa.Table:
         ids, data, bounds = _read(table)
-        start, count, anchor, whole = _anchors(data, bounds, length)
+        start, count, anchor, whole, sides = _anchors(data, bounds, length)
         doc = ids[np.searchsorted(bounds, start.astype(np.int64), side="right") - 1].astype(np.int64)
         elsewhere = np.unique(_values(shared["keys"], np.uint64)[0]) if len(shared) else np.zeros(0, np.uint64)
         order = np.lexsort((doc, whole, anchor))
-        start, count, anchor, whole, doc = (x[order] for x in (start, count, anchor, whole, doc))
+        start, count, anchor, whole, doc, sides = (x[order] for x in (start, count, anchor, whole, doc, sides))
         same = anchor[1:] == anchor[:-1]
         keep = np.isin(anchor, elsewhere)
         keep[1:] |= same
         keep[:-1] |= same
-        start, count, anchor, whole, doc = (x[keep] for x in (start, count, anchor, whole, doc))
+        start, count, anchor, whole, doc, sides = (x[keep] for x in (start, count, anchor, whole, doc, sides))
         if not len(ids) or not len(start):
             return _deal(0, buckets, np.zeros(0, np.uint64))
         # Of equal neighbourhoods only those in the smallest document can be new.
@@ -146,10 +156,9 @@ def _second_pass(length: int, buckets: int):
         old = doc > doc[np.flatnonzero(new)][np.cumsum(new) - 1]
         block = key[0].as_py()
         done = [start[old].astype(np.uint32).tobytes(), count[old].astype(np.uint8).tobytes()]
-        done = _packs([-1 - block], [block], [[None], [None], [None], done[:1], done[1:]])
-        return pa.concat_tables(
-            [done, _deal(block, buckets, *(x[~old] for x in (anchor, whole, doc)), start[~old].astype(np.uint32), count[~old].astype(np.uint8))]
-        )
+        done = _packs([-1 - block], [block], [[None], [None], [None], done[:1], done[1:], [None]])
+        columns = anchor, whole, doc, start.astype(np.uint32), count.astype(np.uint8), sides.astype(np.uint32)
+        return pa.concat_tables([done, _deal(block, buckets, *(x[~old] for x in columns))])
 
     return run
 
@@ -163,13 +172,17 @@ def _settle(table: pa.Table) -> pa.Table:
     starts, counts = _values(table["starts"], np.uint32)[0], _values(table["counts"], np.uint8)[0]
     order = np.lexsort((doc, whole, anchor))
     anchor_, whole_, doc_ = anchor[order], whole[order], doc[order]
-    next_anchor = np.append(True, anchor_[1:] != anchor_[:-1])
-    next_whole = next_anchor | np.append(True, whole_[1:] != whole_[:-1])
+    next_whole = np.append(True, (anchor_[1:] != anchor_[:-1]) | (whole_[1:] != whole_[:-1]))
     old = np.zeros(len(order), dtype=bool)
     old[order] = doc_ > doc_[np.flatnonzero(next_whole)][np.cumsum(next_whole) - 1]
-    kinds = np.add.reduceat(next_whole.astype(np.int64), np.flatnonzero(next_anchor))
+    sides = _values(table["sides"], np.uint32)[0]
     mixed = np.zeros(len(order), dtype=bool)
-    mixed[order] = kinds[np.cumsum(next_anchor) - 1] > 1
+    for side in (sides >> 16, sides & 0xFFFF):
+        order = np.lexsort((whole, side, anchor))
+        next_side = np.append(True, (anchor[order][1:] != anchor[order][:-1]) | (side[order][1:] != side[order][:-1]))
+        next_whole = next_side | np.append(True, whole[order][1:] != whole[order][:-1])
+        kinds = np.add.reduceat(next_whole.astype(np.int64), np.flatnonzero(next_side))
+        mixed[order] |= (kinds[np.cumsum(next_side) - 1] > 1) & (side[order] > 0)
     out = []
     for final, chosen in ((True, old), (False, mixed & ~old)):
         cuts = np.searchsorted(row[chosen], np.arange(len(table) + 1))
