@@ -99,8 +99,7 @@ def main(argv: list[str] | None = None) -> None:
         if args.job == "stream-seller-counts":
             query = streaming.start_seller_counts(lines, args.sink, checkpoint, available_now=args.once)
         else:
-            categories = scan_lines(spark, args.categories)
-            query = streaming.start_top_categories(lines, categories, args.sink, checkpoint, available_now=args.once)
+            query = streaming.start_top_categories(lines, lambda: scan_lines(spark, args.categories), args.sink, checkpoint, available_now=args.once)
         query.awaitTermination()
 
 

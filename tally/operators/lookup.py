@@ -60,43 +60,36 @@ def keys_without_match(df: DataFrame, dim: DataFrame, on: str) -> DataFrame:
     return df.join(dim.select(on), on, "left_anti")
 
 
-#: A reduced dimension with at most this many rows is broadcast to every task.
-BROADCAST_ROWS = 1_000_000
-#: How many of the fact side's heaviest keys are spread when the dimension is not broadcast.
-HOT_KEYS = 64
-#: Into how many tasks each of those keys is spread.
-SALTS = 32
+#: A dimension with at most this many bytes of text and keys is broadcast to every task.
+BROADCAST_BYTES = 64 << 20
+#: Rows of one key that one task gets when the dimension is not broadcast.
+ROWS_PER_TASK = 1_000_000
 
 
 def left_lookup_facts(
     facts: DataFrame,
     dim: DataFrame,
     on: str,
-    broadcast_rows: int = BROADCAST_ROWS,
-    hot_keys: int = HOT_KEYS,
-    salts: int = SALTS,
+    broadcast_bytes: int = BROADCAST_BYTES,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Left outer join of a large fact table to a dimension with one row per key.
 
-    The dimension's size is checked first (one job over the dimension only).
-    Up to ``broadcast_rows`` rows it is broadcast, and the facts are joined
-    where they lie, without a shuffle.  Beyond that the join is shuffled, and
-    so that a key holding a large share of the facts does not land in one
-    task, the ``hot_keys`` most frequent keys of the facts are spread over
-    ``salts`` tasks each: their fact rows get a salt from a hash of the row,
-    and only their dimension rows are copied once per salt.
+    The dimension is measured first (one job over the dimension only).  Up to
+    ``broadcast_bytes`` it is broadcast, and the facts are joined where they lie,
+    without a shuffle.  Beyond that the join is shuffled, and every key with
+    more than ``rows_per_task`` fact rows is spread over as many tasks as its
+    rows need: they get a salt from a hash of the row, and only these keys'
+    dimension rows are copied, once per salt.
     """
-    if dim.limit(broadcast_rows + 1).count() <= broadcast_rows:
+    width = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 16 for c in dim.columns), F.lit(0))
+    if (dim.agg(F.sum(width)).first()[0] or 0) <= broadcast_bytes:
         return facts.join(F.broadcast(dim), on, "left")
-    key_counts = facts.groupBy(on).agg(F.count(F.lit(1)).alias("_n"))
-    hot = key_counts.orderBy(F.col("_n").desc()).limit(hot_keys).select(on, F.lit(True).alias("_hot"))
-    # At most hot_keys rows: a bounded side.
-    hot = F.broadcast(hot)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts))
-    salted_facts = facts.join(hot, on, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0)).cast("long")
-    )
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    salted_dim = dim.join(hot, on, "left").withColumn("_salt", F.explode(copies.cast("array<bigint>")))
-    joined = salted_facts.drop("_hot").join(salted_dim.drop("_hot"), [on, "_salt"], "left")
-    return joined.drop("_salt")
+    counts = facts.groupBy(on).agg(F.count(F.lit(1)).alias("_n"))
+    # No more keys than the facts have times rows_per_task rows, and 10,000 at most.
+    least = F.greatest(F.lit(rows_per_task), F.ceil(F.lit(facts.count() / 10_000)))
+    hot = F.broadcast(counts.where(F.col("_n") > least).select(on, F.ceil(F.col("_n") / least).cast("long").alias("_salts")))
+    salts = F.coalesce("_salts", F.lit(1))
+    salted_facts = facts.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), salts))
+    salted_dim = dim.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
+    return salted_facts.drop("_salts").join(salted_dim.drop("_salts"), [on, "_salt"], "left").drop("_salt")

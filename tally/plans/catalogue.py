@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.fields import TAB, raw_split
-from tally.operators.aggregate import count_by
+from tally.operators.aggregate import count_by, merge_counts
 from tally.operators.lookup import first_and_last, keys_without_match, latest_by, left_lookup, left_lookup_facts
 from tally.operators.rank import (
     count_desc_key_desc,
@@ -38,6 +38,7 @@ from tally.operators.records import (
     line_text,
     rejected_lines,
     split_lines,
+    union_tagged,
 )
 from tally.sinks.text import check_output_path, write_lines, write_quarantine, write_stage
 from tally.sources.delimited import pair_check, pair_errors, parse_pairs
@@ -189,20 +190,23 @@ def names_of(ids: DataFrame, categories: DataFrame) -> DataFrame:
 
     The name lines are first cut down to those ids (a semi join against the
     broadcast ids, whose number is bounded by k), so only their lines are
-    shuffled and reduced, however large the name files are.  Every name line
-    is still checked for a missing name field by a separate scan.
+    shuffled and reduced, however large the name files are.
     """
     wanted = category_lookup(categories).join(F.broadcast(ids.select("cate_id")), "cate_id", "left_semi")
-    latest = latest_by(wanted, "cate_id", "cate_name", LINE_ORDER)
-    return latest.unionByName(pair_check(categories, "cate_id", "cate_name"))
+    return latest_by(wanted, "cate_id", "cate_name", LINE_ORDER)
 
 
 def top_categories_from_counts(
     counts: DataFrame, categories: DataFrame, k: int = TOP_K, by: str = "count"
 ) -> DataFrame:
-    """The named top ``k`` of per-category counts ``cate_id, cnt``."""
+    """The named top ``k`` of per-category counts ``cate_id, cnt``.
+
+    Every name line is checked for a missing name beside the join, so the job
+    fails on a short one even if there is nothing to name.
+    """
     top = top_counts(counts, k)
-    return name_top(top, names_of(top, categories), by)
+    named = name_top(top, names_of(top, categories), by)
+    return named.unionByName(pair_check(categories), allowMissingColumns=True)
 
 
 def top_categories_lines(books: DataFrame, categories: DataFrame, k: int = TOP_K, by: str = "count") -> DataFrame:
@@ -211,6 +215,14 @@ def top_categories_lines(books: DataFrame, categories: DataFrame, k: int = TOP_K
     return named.select("pos", line_text("cate_id", "cnt", "cate_name").alias("line"))
 
 
+def top_categories_join_input(books: DataFrame, categories: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Both inputs of the naming join as ``source, cate_id, content``: the top ``k`` with their counts
+    (``topca``), and every category line with its name (``cate``)."""
+    top = top_categories_stage(books, k).select("cate_id", F.col("cnt").cast("string").alias("content"))
+    names = category_lookup(categories).select("cate_id", F.col("cate_name").alias("content"))
+    return union_tagged({"topca": top, "cate": names}).select("source", "cate_id", "content")
+
+
 def category_counts_named(books: DataFrame, categories: DataFrame) -> DataFrame:
     """Every category with its count, latest name and ``pos`` by count, then id descending."""
     named = left_lookup(category_counts(books), category_names_latest(categories), "cate_id")
@@ -288,9 +300,12 @@ def top_categories_sharded(books: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def top_categories_pruning_loss(books: DataFrame, k: int = TOP_K) -> DataFrame:
     """Exact against pruned top ``k``: each id in either, with both counts and positions."""
-    counts = category_counts(books)
+    # One exchange of per-file counts serves both rankings.
+    per_file = category_counts_per_file(books)
+    counts = merge_counts(per_file.select("cate_id", "cnt"), "cate_id", "cnt")
     exact = top_counts(counts, k).select("cate_id", F.col("pos").alias("exact_pos"))
-    pruned = top_categories_sharded(books, k).select(
+    sharded = top_k_sharded(per_file, "cate_id", "file_name", by_count(), k)
+    pruned = number_small(sharded, by_count()).select(
         "cate_id", F.col("cnt").alias("pruned_cnt"), F.col("pos").alias("pruned_pos")
     )
     ids = exact.join(pruned, "cate_id", "full")
@@ -309,7 +324,8 @@ def top_categories_approx(books: DataFrame, k: int = TOP_K, items_tracked: int =
 
     Every map task keeps a bounded sketch instead of exact per-key counts,
     and the sketches are merged once; counts are estimates with a bounded
-    error, so this suits key spaces too large to count exactly.
+    error, so this suits key spaces too large to count exactly.  Where the sketch finds
+    fewer than ``k`` ids, the counts are exact.
     """
     sketch = book_categories(books).agg(
         F.expr(f"approx_top_k(cate_id, {int(k)}, {int(items_tracked)})").alias("top")
@@ -317,6 +333,9 @@ def top_categories_approx(books: DataFrame, k: int = TOP_K, items_tracked: int =
     found = sketch.select(F.inline("top")).select(
         F.col("item").alias("cate_id"), F.col("count").cast("long").alias("cnt")
     )
+    # A sketch reports only ids that stand out; where counts are too even for that, they are counted.
+    if len(found.take(k)) < k:
+        return top_categories_stage(books, k)
     return number_small(found, by_count())
 
 
@@ -394,6 +413,11 @@ def top_categories_by_id_from_tables(spark: SparkSession, tables_dir: str) -> Da
     return top_categories(_books(spark, tables_dir), _categories(spark, tables_dir), "id")
 
 
+def top_categories_join_input_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten largest categories and all category names in one table, tagged with their input."""
+    return top_categories_join_input(_books(spark, tables_dir), _categories(spark, tables_dir))
+
+
 def top_categories_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exact text lines of the named top ten, a missing name printed as ``null``."""
     return top_categories_lines(_books(spark, tables_dir), _categories(spark, tables_dir))
@@ -462,6 +486,7 @@ def write_top_categories(
     rejects: str | None = None,
     k: int = TOP_K,
     inputs: Sequence[str] = (),
+    numbered: DataFrame | None = None,
 ) -> dict[str, int]:
     """Write the named top ``k`` of a catalogue lines table and a name lines table.
 
@@ -470,12 +495,12 @@ def write_top_categories(
     written to ``stage_output`` as a kept result and read back from there;
     ``output`` gets ``cate_id<TAB>cnt<TAB>name`` lines, a missing name printed
     as ``null``, by count or by id.  Both outputs are replaced; a target
-    overlapping an input, or each other, is refused.  Returns the run figures
+    overlapping an input, or each other, is refused.  Dropped lines are taken
+    from ``numbered`` if ``books`` has no line numbers.  Returns the run figures
     (book lines read and accepted, categories found), taken from the same
     checkpointed per-category groups as the top ``k``, so the catalogue is
     scanned once.
     """
-    inputs = [*inputs, *books.inputFiles(), *categories.inputFiles()]
     check_output_path(stage_output, [*inputs, output])
     check_output_path(output, inputs)
     if rejects:
@@ -490,7 +515,7 @@ def write_top_categories(
     named = sort_by(name_top(kept, names_of(kept, categories), by), [F.col("pos")])
     write_lines(named, output, line_text("cate_id", "cnt", "cate_name"), single_file=True, inputs=inputs)
     if rejects:
-        write_quarantine(book_rejects(books), rejects, inputs)
+        write_quarantine(book_rejects(books if numbered is None else numbered), rejects, inputs)
     accepted = F.coalesce(F.sum(F.when(F.col("cate_id").isNotNull(), F.col("n"))), F.lit(0))
     return groups.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("book_lines"),
@@ -518,7 +543,7 @@ def run_top_categories(
     check_output_path(output, inputs)
     book_lines = scan_lines(spark, books, line_numbers=False)
     return write_top_categories(
-        book_lines, scan_lines(spark, categories), stage_output, output, by, rejects, k, inputs
+        book_lines, scan_lines(spark, categories), stage_output, output, by, rejects, k, inputs, scan_lines(spark, books)
     )
 
 
@@ -615,6 +640,12 @@ TOP_CATEGORIES_LINES_SQL = f"""WITH {_BOOK_SPLIT}, {_CATEGORY_NAMES}, {_TOP_TEN}
 SELECT t.pos, t.cate_id || chr(9) || CAST(t.cnt AS VARCHAR) || chr(9) || coalesce(n.cate_name, 'null') AS line
 FROM top_ten t LEFT JOIN category_names n USING (cate_id)"""
 
+TOP_CATEGORIES_JOIN_INPUT_SQL = f"""WITH {_BOOK_SPLIT}, {_TOP_TEN}
+SELECT 'topca' AS source, cate_id, CAST(cnt AS VARCHAR) AS content FROM top_ten
+UNION ALL
+SELECT 'cate', string_split(rtrim(value, chr(9)), chr(9))[1], string_split(rtrim(value, chr(9)), chr(9))[2]
+FROM category_lines"""
+
 TOP_CATEGORIES_BY_ID_LINES_SQL = f"""WITH {_BOOK_SPLIT}, {_CATEGORY_NAMES}, {_TOP_TEN}
 SELECT row_number() OVER (ORDER BY t.cate_id) AS pos,
        t.cate_id || chr(9) || CAST(t.cnt AS VARCHAR) || chr(9) || coalesce(n.cate_name, 'null') AS line

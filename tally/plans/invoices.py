@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.functions.fields import SPACE, raw_split
@@ -29,6 +29,7 @@ from tally.operators.rank import (
     key_asc,
     number_small,
     sort_by,
+    sort_within_partitions,
     top_k,
     with_position,
 )
@@ -162,7 +163,8 @@ def seller_order(order: str):
     """Sort columns for ``order``: ``"code"``, ``"desc"``, ``"tiebreak"`` or ``"asc"``."""
     orders = {
         "code": key_asc("seller_code"),
-        "desc": count_desc(),
+        # The code spreads equal counts over all sorted partitions.
+        "desc": [*count_desc(), *key_asc("seller_code")],
         "tiebreak": count_desc_key_asc("seller_code"),
         "asc": count_asc_key_asc("seller_code"),
     }
@@ -174,6 +176,24 @@ def seller_ranking(lines: DataFrame, order: str) -> DataFrame:
     return with_position(seller_counts(lines), seller_order(order))
 
 
+def seller_ranking_asc_per_file(lines: DataFrame) -> DataFrame:
+    """Each file's sellers by count ascending, then code, with ``pos_in_file``; no order between files.
+
+    A file's counts are sorted where they lie after one exchange by file, and numbered in that order.
+    """
+    order = count_asc_key_asc("seller_code")
+    counts = sort_within_partitions(seller_counts_per_file(lines), order, bucket=["file_name"])
+    place = F.row_number().over(Window.partitionBy("file_name").orderBy(*order))
+    return counts.withColumn("pos_in_file", place.cast("long"))
+
+
+def write_seller_ranking_per_file(lines: DataFrame, output: str, inputs: Sequence[str] = ()) -> None:
+    """Write each file's ranking as ``seller_code<TAB>cnt`` lines in a folder of its own, ``file_name=...``."""
+    check_output_path(output, inputs)
+    ranked = seller_ranking_asc_per_file(lines).sortWithinPartitions("file_name", "pos_in_file")
+    ranked.select("file_name", line_text("seller_code", "cnt").alias("value")).write.mode("overwrite").partitionBy("file_name").text(output, lineSep="\n")
+
+
 def top_sellers(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` sellers with most accepted lines, ties by code ascending."""
     order = count_desc_key_asc("seller_code")
@@ -234,6 +254,11 @@ def seller_ranking_asc_from_tables(spark: SparkSession, tables_dir: str) -> Data
     return seller_ranking(_invoices(spark, tables_dir), "asc")
 
 
+def seller_ranking_asc_per_file_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sellers of each invoice file by count, smallest first, each file on its own."""
+    return seller_ranking_asc_per_file(_invoices(spark, tables_dir))
+
+
 def top_sellers_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten sellers with most invoices, ties by code."""
     return top_sellers(_invoices(spark, tables_dir))
@@ -280,17 +305,18 @@ def write_seller_counts(
     rejects: str | None = None,
     single_file: bool = False,
     inputs: Sequence[str] = (),
+    numbered: DataFrame | None = None,
 ) -> dict[str, int]:
     """Write ``seller_code<TAB>cnt`` lines of a lines table to ``output``, in ``order``.
 
     ``order`` is as for :func:`ranked_sellers`; ``"code"`` is the plain count
-    job.  Earlier output is replaced; a target overlapping ``inputs`` or the
-    table's own files is refused.  With ``rejects``, the dropped lines are
-    kept there as Parquet for inspection.  Returns the run figures (lines
+    job.  Earlier output is replaced; a target overlapping ``inputs``, the
+    paths the lines came from, is refused.  With ``rejects``, the dropped lines are
+    kept there as Parquet for inspection, taken from ``numbered`` if the lines
+    themselves have no line numbers.  Returns the run figures (lines
     read, accepted, rejected, sellers), taken from the same grouped result as
     the counts, which is checkpointed so the input is scanned once.
     """
-    inputs = [*inputs, *lines.inputFiles()]
     if rejects:
         check_output_path(rejects, [*inputs, output])
     check_output_path(output, inputs)
@@ -299,7 +325,7 @@ def write_seller_counts(
     counts = groups.where(F.col("seller_code").isNotNull()).select("seller_code", F.col("n").alias("cnt"))
     write_tsv(sort_by(counts, seller_order(order)), output, ["seller_code", "cnt"], single_file, inputs)
     if rejects:
-        write_quarantine(invoice_rejects(lines), rejects, inputs)
+        write_quarantine(invoice_rejects(lines if numbered is None else numbered), rejects, inputs)
     return counters_from_groups(groups).first().asDict()
 
 
@@ -316,7 +342,7 @@ def run_seller_counts(
     inputs = [inputs] if isinstance(inputs, str) else list(inputs)
     check_output_path(output, inputs)
     lines = scan_lines(spark, inputs, line_numbers=False)
-    return write_seller_counts(lines, output, order, rejects, single_file, inputs)
+    return write_seller_counts(lines, output, order, rejects, single_file, inputs, scan_lines(spark, inputs))
 
 
 def run_seller_ranking_lines(spark: SparkSession, inputs: str | Sequence[str], output: str) -> None:
@@ -370,6 +396,11 @@ FROM seller_totals"""
 SELLER_COUNTS_PER_FILE_SQL = f"""WITH {_INVOICE_SPLIT}
 SELECT file_name, seller_code, count(*) AS cnt FROM accepted_invoices GROUP BY file_name, seller_code"""
 
+SELLER_RANKING_ASC_PER_FILE_SQL = f"""WITH {_INVOICE_SPLIT}
+SELECT file_name, seller_code, count(*) AS cnt,
+       row_number() OVER (PARTITION BY file_name ORDER BY count(*), seller_code) AS pos_in_file
+FROM accepted_invoices GROUP BY file_name, seller_code"""
+
 SELLER_COUNTS_EXACTLY_ONCE_SQL = f"""WITH {_INVOICE_SPLIT}
 SELECT seller_code, count(*) AS cnt
 FROM (SELECT DISTINCT file_name, line_no, seller_code FROM accepted_invoices)

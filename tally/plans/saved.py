@@ -103,6 +103,12 @@ def top_categories_from_saved(count_lines: DataFrame, category_lines: DataFrame,
     return catalogue.top_categories_from_counts(saved_category_counts_merged(count_lines), category_lines, k)
 
 
+def top_categories_from_saved_lines(count_lines: DataFrame, category_lines: DataFrame, k: int = catalogue.TOP_K) -> DataFrame:
+    """The text lines the resumed named job writes: ``pos, line``, a missing name as ``null``."""
+    named = top_categories_from_saved(count_lines, category_lines, k)
+    return named.select("pos", line_text("cate_id", "cnt", "cate_name").alias("line"))
+
+
 def seller_counts_update(count_lines: DataFrame, invoice_lines: DataFrame) -> DataFrame:
     """Saved seller totals plus the counts of new invoice lines, per seller."""
     return add_counts(saved_seller_counts_merged(count_lines), invoices.seller_counts(invoice_lines), "seller_code")
@@ -192,6 +198,11 @@ def seller_counts_update_from_tables(spark: SparkSession, tables_dir: str) -> Da
     return seller_counts_update(_counts(spark, tables_dir), read_line_table(spark, tables_dir, invoices.INVOICE_TABLE))
 
 
+def top_categories_from_saved_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exact text lines of the named top ten resumed from saved counts."""
+    return top_categories_from_saved_lines(_counts(spark, tables_dir), read_line_table(spark, tables_dir, catalogue.CATEGORY_TABLE))
+
+
 def lines_tagged_by_path_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved count and category lines together, tagged by whether the path holds ``part-r``."""
     return lines_tagged_by_path(_counts(spark, tables_dir), read_line_table(spark, tables_dir, catalogue.CATEGORY_TABLE))
@@ -205,7 +216,7 @@ def write_seller_ranking_from_saved(count_lines: DataFrame, output: str, inputs:
     """Merge the saved seller counts of a count lines table and write the ranking,
     ties by code, as ``seller_code<TAB>cnt`` lines, replacing earlier output."""
     ranked = sort_by(saved_seller_counts_merged(count_lines), count_desc_key_asc("seller_code"))
-    write_lines(ranked, output, line_text("seller_code", "cnt"), inputs=[*inputs, *count_lines.inputFiles()])
+    write_lines(ranked, output, line_text("seller_code", "cnt"), inputs=inputs)
 
 
 def write_top_categories_from_saved(
@@ -223,7 +234,7 @@ def write_top_categories_from_saved(
         output,
         line_text("cate_id", "cnt", "cate_name"),
         single_file=True,
-        inputs=[*inputs, *count_lines.inputFiles(), *category_lines.inputFiles()],
+        inputs=inputs,
     )
 
 
@@ -236,7 +247,7 @@ def run_seller_ranking_from_saved(
     below ``root/stage/seller_counts/`` are read.
     """
     saved = [saved] if isinstance(saved, str) else list(saved)
-    lines = scan_lines(spark, saved, root=root)
+    lines = scan_lines(spark, saved, root=root, line_sep="\n")
     if root is None:
         lines = as_saved(lines, SELLER_COUNTS_PREFIX)
     write_seller_ranking_from_saved(lines, output, saved)
@@ -252,7 +263,7 @@ def run_top_categories_from_saved(
     """Merge saved per-shard category count files and write the named top ``k`` as text."""
     saved = [saved] if isinstance(saved, str) else list(saved)
     categories = [categories] if isinstance(categories, str) else list(categories)
-    lines = as_saved(scan_lines(spark, saved), CATEGORY_COUNTS_PREFIX)
+    lines = as_saved(scan_lines(spark, saved, line_sep="\n"), CATEGORY_COUNTS_PREFIX)
     write_top_categories_from_saved(lines, scan_lines(spark, categories), output, k, [*saved, *categories])
 
 
@@ -317,6 +328,10 @@ top_ten AS (
 )
 SELECT t.cate_id, t.cnt, n.cate_name, t.pos FROM top_ten t LEFT JOIN category_names n USING (cate_id)"""
 
+TOP_CATEGORIES_FROM_SAVED_LINES_SQL = f"""SELECT pos,
+       cate_id || chr(9) || CAST(cnt AS VARCHAR) || chr(9) || coalesce(cate_name, 'null') AS line
+FROM ({TOP_CATEGORIES_FROM_SAVED_SQL})"""
+
 SELLER_COUNTS_UPDATE_SQL = f"""WITH {_COUNT_SPLIT},
 invoice_split AS (
     SELECT string_split(rtrim(value, ' '), ' ') AS f FROM invoice_lines

@@ -8,12 +8,9 @@ the job's inputs, because replacing it would delete the input.
 
 from __future__ import annotations
 
-import os
-import posixpath
 from collections.abc import Iterable, Sequence
-from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators.records import line_text
@@ -21,30 +18,27 @@ from tally.sources.delimited import parse_counts
 from tally.sources.lines import scan_lines
 
 
-def _normalise(path: str) -> tuple[str, str, str]:
-    parsed = urlparse(path)
-    if not parsed.scheme:
-        return ("file", "", posixpath.normpath(os.path.abspath(path)))
-    return (parsed.scheme, parsed.netloc, posixpath.normpath(parsed.path or "/"))
+def _places(path: str) -> list[tuple[str, str, str]]:
+    """File system, host and folder of a path, of each match if it is a glob.
 
-
-def _within(inner: tuple[str, str, str], outer: tuple[str, str, str]) -> bool:
-    if inner[:2] != outer[:2]:
-        return False
-    return inner[2] == outer[2] or inner[2].startswith(outer[2].rstrip("/") + "/")
+    Hadoop resolves the path, so every spelling of a folder gives the same place.
+    """
+    spark = SparkSession.active()
+    named = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = named.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = files.globStatus(named) if set(path) & set("*?[{") else None
+    paths = [status.getPath() for status in found] if found else [named]
+    uris = [files.makeQualified(p).toUri() for p in paths]
+    return [(uri.getScheme(), uri.getHost() or "", uri.getPath().rstrip("/") + "/") for uri in uris]
 
 
 def check_output_path(output: str, inputs: Iterable[str]) -> None:
     """Raise if ``output`` equals, lies inside, or contains any of ``inputs``."""
-    target = _normalise(output)
+    (*store, target), *_ = _places(output)
     for source in inputs:
-        other = _normalise(source)
-        if _within(target, other) or _within(other, target):
-            raise ValueError(f"output path {output!r} overlaps input {source!r}")
-
-
-def _inputs_of(df: DataFrame, inputs: Iterable[str]) -> list[str]:
-    return [*inputs, *df.inputFiles()]
+        for *other, place in _places(source):
+            if store == other and (target.startswith(place) or place.startswith(target)):
+                raise ValueError(f"output path {output!r} overlaps input {source!r}")
 
 
 def write_lines(
@@ -58,9 +52,10 @@ def write_lines(
 
     A globally sorted DataFrame gives part files that, read in name order,
     are in that order.  ``single_file`` merges the sorted partitions into one
-    file without a shuffle; use it only for small results.
+    file without a shuffle; use it only for small results.  ``inputs`` are the
+    paths the rows were read from; a target that overlaps one is refused.
     """
-    check_output_path(path, _inputs_of(df, inputs))
+    check_output_path(path, inputs)
     out = df.select((F.col(line) if isinstance(line, str) else line).alias("value"))
     if single_file:
         out = out.coalesce(1)
@@ -81,7 +76,7 @@ def write_tsv(
 
 def write_quarantine(df: DataFrame, path: str, inputs: Iterable[str] = ()) -> None:
     """Keep rejected lines, with their file, position and field count, as Parquet."""
-    check_output_path(path, _inputs_of(df, inputs))
+    check_output_path(path, inputs)
     df.write.mode("overwrite").parquet(path)
 
 
@@ -97,4 +92,4 @@ def write_stage(
     """
     write_tsv(df, path, [key, cnt], single_file=True, inputs=inputs)
     spark = df.sparkSession
-    return parse_counts(scan_lines(spark, path), key=key, cnt=cnt).select(key, cnt)
+    return parse_counts(scan_lines(spark, path, line_sep="\n"), key=key, cnt=cnt).select(key, cnt)

@@ -2,9 +2,10 @@
 
 The table is a Parquet folder of versions (``version=N``).  A version holds
 the keys whose totals changed in that update, with their new totals, and the
-names of the input files the update took in.  Every update is one Spark
-write, so its new totals and its file list are committed together: a rerun
-over files already taken in adds nothing.  The current total of a key is its
+names of the input files the update took in.  An update counts
+once its version is recorded (:mod:`tally.sinks.commits`), so its new totals and its
+file list take effect together: a rerun over files already taken in adds nothing,
+and one after a crash starts the version again.  The current total of a key is its
 row in the latest version that holds it.
 
 The first version, and every ``snapshot_every``-th one after it, holds the
@@ -19,27 +20,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tally.operators.aggregate import merge_counts
-
-
-def _all_rows(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+from tally.session import checkpoint_dir
+from tally.sinks.commits import current_parts, read_parts, record
 
 
 def _current_rows(spark: SparkSession, path: str) -> DataFrame:
-    rows = spark.read.parquet(path)
-    last_full = rows.where(F.col("full")).agg(F.max("version")).first()[0]
-    return rows if last_full is None else rows.where(F.col("version") >= last_full)
+    versions = current_parts(spark, path)
+    if not versions:
+        raise ValueError(f"no totals table at {path!r}")
+    return read_parts(spark, path, "version", versions)
 
 
 def _write_version(rows: DataFrame, path: str, version: int, full: bool) -> None:
-    rows = rows.withColumn("full", F.lit(full))
-    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/version={version}")
+    rows.withColumn("full", F.lit(full)).write.mode("overwrite").parquet(f"{path.rstrip('/')}/version={version}")
+    record(rows.sparkSession, path, version, full)
 
 
 def _markers(files: DataFrame, key_type, key: str, cnt: str) -> DataFrame:
@@ -53,7 +49,7 @@ def _markers(files: DataFrame, key_type, key: str, cnt: str) -> DataFrame:
 def create_totals(totals: DataFrame, path: str, key: str, cnt: str = "cnt") -> None:
     """Start a totals table at ``path`` from ``key, cnt`` rows (summed per key)."""
     spark = totals.sparkSession
-    if _all_rows(spark, path) is not None:
+    if current_parts(spark, path):
         raise ValueError(f"a totals table already exists at {path!r}")
     rows = merge_counts(totals.select(key, cnt), key, cnt).withColumn("applied_file", F.lit(None).cast("string"))
     _write_version(rows, path, 0, full=True)
@@ -85,12 +81,10 @@ def add_to_totals(
     inserted.  Returns the version written, or ``None`` when every file had
     been taken in before.
     """
-    existing = _all_rows(spark, path)
-    if existing is None:
-        raise ValueError(f"no totals table at {path!r}")
-    version = existing.agg(F.max("version")).first()[0] + 1
     taken = applied_files(spark, path)
-    fresh = counts_per_file.join(taken, "file_name", "left_anti")
+    version = current_parts(spark, path)[-1] + 1
+    checkpoint_dir(spark)
+    fresh = counts_per_file.join(taken, "file_name", "left_anti").checkpoint()
     files = fresh.select("file_name").distinct()
     if files.isEmpty():
         return None

@@ -3,8 +3,8 @@
 * **Counts**: ``key<TAB>count`` lines, as the counting jobs write them.
 * **Pairs**: ``id<TAB>name[<TAB>anything]`` lines, such as a name lookup.
 
-A malformed line fails the job: the check is part of the projection, so it
-runs on every line the result depends on, on the executors, without an
+A malformed line fails the job: the check is a filter, so it runs on every
+line even if no column is read, on the executors, without an
 extra pass.  The ``*_errors`` functions list the offending lines instead.
 """
 
@@ -24,6 +24,11 @@ def _where(line: str) -> F.Column:
     return F.concat_ws("", F.lit(line + " at "), F.col("file_name"), F.lit(":"), position, F.lit(": "), F.col("value"))
 
 
+def _checked(lines: DataFrame, valid: F.Column, message: str) -> DataFrame:
+    """All lines; the first one that isn't ``valid`` fails the job."""
+    return lines.where(F.when(valid, F.lit(True)).otherwise(F.raise_error(_where(message)).cast("boolean")))
+
+
 def parse_counts(
     lines: DataFrame, key: str = "count_key", cnt: str = "cnt", keep: Sequence[str] = ("file_name", "line_no")
 ) -> DataFrame:
@@ -34,10 +39,9 @@ def parse_counts(
     """
     parts = raw_split("value", TAB, 3)
     text = F.get(parts, 1)
-    value = F.when(count_text_is_integer(text), F.trim(text, F.lit(" ")).try_cast("long")).otherwise(
-        F.raise_error(_where("not a valid count line"))
-    )
-    return lines.select(*keep, F.get(parts, 0).alias(key), value.alias(cnt))
+    value = F.trim(text, F.lit(" ")).try_cast("long")
+    valid = count_text_is_integer(text) & value.isNotNull()
+    return _checked(lines, valid, "not a valid count line").select(*keep, F.get(parts, 0).alias(key), value.alias(cnt))
 
 
 def count_errors(lines: DataFrame) -> DataFrame:
@@ -55,10 +59,8 @@ def parse_pairs(
     Further fields are ignored.  A line with fewer than two fields fails the job.
     """
     parts = raw_split("value", TAB, 3)
-    checked = F.when(F.size(parts) >= 2, F.get(parts, 1)).otherwise(
-        F.raise_error(_where("line has fewer than two fields"))
-    )
-    return lines.select(*keep, F.get(parts, 0).alias(key), checked.alias(value))
+    checked = _checked(lines, F.size(parts) >= 2, "line has fewer than two fields")
+    return checked.select(*keep, F.get(parts, 0).alias(key), F.get(parts, 1).alias(value))
 
 
 def pair_errors(lines: DataFrame) -> DataFrame:
@@ -66,22 +68,20 @@ def pair_errors(lines: DataFrame) -> DataFrame:
     return lines.where(field_count("value", TAB) < 2).select("file_name", "line_no", "value")
 
 
-def pair_check(lines: DataFrame, key: str, value: str) -> DataFrame:
-    """No rows, with the columns of :func:`parse_pairs`; computing it fails the job
-    if any pair line has fewer than two fields.
+def pair_check(lines: DataFrame) -> DataFrame:
+    """No rows and no columns; computing it fails the job if any pair line has fewer than two fields.
 
     Union it into a result that reads only some of the pairs, so every line
     is still checked: a filter and a scan, no shuffle.
     """
-    return pair_errors(lines).select(
-        F.raise_error(_where("line has fewer than two fields")).cast("string").alias(key),
-        F.lit(None).cast("string").alias(value),
-    )
+    short = field_count("value", TAB) < 2
+    failing = F.raise_error(_where("line has fewer than two fields")).cast("boolean")
+    return lines.where(F.when(short, failing).otherwise(F.lit(False))).select()
 
 
 def scan_counts(spark: SparkSession, paths: str | Sequence[str], key: str = "count_key", cnt: str = "cnt") -> DataFrame:
     """Read saved ``key<TAB>count`` files as typed rows."""
-    return parse_counts(scan_lines(spark, paths), key, cnt)
+    return parse_counts(scan_lines(spark, paths, line_sep="\n"), key, cnt)
 
 
 def scan_pairs(spark: SparkSession, paths: str | Sequence[str], key: str, value: str) -> DataFrame:

@@ -7,11 +7,9 @@ nothing else touched.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
-from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LINE_COLUMNS = ("file_name", "line_no", "value")
@@ -22,34 +20,28 @@ def read_line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def _root_prefixes(root: str) -> list[str]:
-    """The spellings a file URI below ``root`` can start with, each ending in ``/``."""
-    parsed = urlparse(root)
-    if parsed.scheme and parsed.scheme != "file":
-        return [root.rstrip("/") + "/"]
-    local = os.path.abspath(parsed.path if parsed.scheme else root).rstrip("/")
-    return [f"file:{local}/", f"file://{local}/"]
-
-
-def _relative(root: str | None):
-    name = F.col("_path")
+def _file_name(spark: SparkSession, root: str | None) -> Column:
+    """The decoded file URI, relative to ``root`` if given; a file elsewhere fails the job."""
+    decoded = F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B")))
+    name = F.regexp_replace(decoded, "^([a-z0-9]+):///", "$1:/")
     if root is None:
         return name
-    relative = name
-    for prefix in _root_prefixes(root):
-        relative = F.when(name.startswith(prefix), F.substring(name, len(prefix) + 1, 1 << 30)).otherwise(relative)
-    return relative
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    top = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/") + "/"
+    outside = F.raise_error(F.concat(F.lit(f"not below {top}: "), name))
+    return F.when(name.startswith(top), F.substring(name, len(top) + 1, 1 << 30)).otherwise(outside)
 
 
 def scan_lines(
-    spark: SparkSession, paths: str | Sequence[str], root: str | None = None, line_numbers: bool = True
+    spark: SparkSession, paths: str | Sequence[str], root: str | None = None, line_numbers: bool = True, line_sep: str | None = None
 ) -> DataFrame:
     """Read files, directories or globs as lines with their file and 1-based line number.
 
     Files whose names start with ``_`` or ``.`` are skipped and compressed
     files are decompressed by extension, as for any Spark text input.  A line
-    ends at LF, CR or CRLF.  ``file_name`` is the file's URI, relative to
-    ``root`` when given.
+    ends at LF, CR or CRLF, or only at ``line_sep`` when given.  ``file_name`` is the
+    file's decoded URI, relative to ``root`` when given; a file that isn't below
+    ``root`` fails the job.
 
     Line numbers are found without a per-file sort: every input split is
     counted on its own, a split's first line number is the number of lines in
@@ -59,7 +51,7 @@ def scan_lines(
     ``line_numbers=False`` and get a null ``line_no`` instead.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = spark.read.text(paths).select(
+    raw = spark.read.text(paths, lineSep=line_sep).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_row"),
@@ -67,7 +59,7 @@ def scan_lines(
     )
     if not line_numbers:
         return raw.select(
-            _relative(root).alias("file_name"), F.lit(None).cast("long").alias("line_no"), "value"
+            _file_name(spark, root).alias("file_name"), F.lit(None).cast("long").alias("line_no"), "value"
         )
     splits = raw.groupBy("_path", "_start").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first")
@@ -78,7 +70,7 @@ def scan_lines(
     )
     numbered = raw.join(offsets, ["_path", "_start"])
     return numbered.select(
-        _relative(root).alias("file_name"),
+        _file_name(spark, root).alias("file_name"),
         (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line_no"),
         "value",
     )

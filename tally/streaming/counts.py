@@ -27,12 +27,14 @@ of keys, not with time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from tally.plans import catalogue, invoices
+from tally.sinks.commits import current_parts, read_parts, record
 
 LINE_SCHEMA = "file_name string, line_no bigint, value string"
 
@@ -44,9 +46,11 @@ def read_lines_stream(
 
     ``fmt="text"`` reads raw text files, with ``file_name`` from the file's
     path; ``fmt="parquet"`` reads files that already hold ``file_name``,
-    ``line_no`` and ``value``.  Files are taken in the order they landed.
+    ``line_no`` and ``value``.  Files are taken in the order they landed,
+    however old they are.
     """
-    reader = spark.readStream
+    # By default, files a week older than the newest one seen would be left out after a restart.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "text":
@@ -75,22 +79,15 @@ def _upsert_writer(sink: str, key: str, cnt: str, snapshot_every: int):
                 )
                 rows = _latest_per_key(merged, key, cnt)
         rows.withColumn("full", F.lit(full)).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        record(changed.sparkSession, sink, batch_id, full)
 
     return write
 
 
 def _sink_rows(spark: SparkSession, sink: str, before: int | None = None) -> DataFrame | None:
     """Rows of an upsert sink from its latest snapshot on (only batches before ``before``)."""
-    try:
-        rows = spark.read.parquet(sink)
-    except AnalysisException:
-        return None
-    if before is not None:
-        rows = rows.where(F.col("batch_id") < before)
-    last_full = rows.where(F.col("full")).agg(F.max("batch_id")).first()[0]
-    if last_full is not None:
-        rows = rows.where(F.col("batch_id") >= last_full)
-    return rows
+    parts = current_parts(spark, sink, before)
+    return read_parts(spark, sink, "batch_id", parts) if parts else None
 
 
 def _start(
@@ -147,7 +144,7 @@ def read_seller_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 def start_top_categories(
     books: DataFrame,
-    categories: DataFrame,
+    categories: DataFrame | Callable[[], DataFrame],
     sink: str,
     checkpoint: str,
     k: int = catalogue.TOP_K,
@@ -157,22 +154,23 @@ def start_top_categories(
 ) -> StreamingQuery:
     """Keep the named top ``k`` categories current as catalogue files arrive.
 
-    ``categories`` is a static lines table of category names; it is read
-    again by every batch, so renames take effect at the next batch.
+    ``categories`` is a lines table of category names, or a function that reads
+    one.  Every batch calls the function, so files that landed since then
+    rename categories too; a table keeps the files it was made from.
     """
     counts = catalogue.category_counts(books)
     sink = sink.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        top = catalogue.top_categories_from_counts(batch, categories, k)
+        names = categories() if callable(categories) else categories
+        top = catalogue.top_categories_from_counts(batch, names, k)
         top.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        record(batch.sparkSession, sink, batch_id, True)
 
     return _start(counts, "complete", write, checkpoint, available_now, name, state_partitions)
 
 
 def read_top_categories(spark: SparkSession, sink: str) -> DataFrame:
     """The named top categories written by the latest batch: ``cate_id, cnt, cate_name, pos``."""
-    rows = spark.read.parquet(sink)
-    latest = rows.agg(F.max("batch_id")).first()[0]
-    # A literal batch id lets the scan skip every other batch folder.
-    return rows.where(F.col("batch_id") == F.lit(latest)).select("cate_id", "cnt", "cate_name", "pos")
+    latest = current_parts(spark, sink)[-1:]
+    return read_parts(spark, sink, "batch_id", latest).select("cate_id", "cnt", "cate_name", "pos")

@@ -70,6 +70,9 @@ def test_seller_job_keeps_rejects_apart(spark, tmp_path):
     invoices.run_seller_counts(spark, source, str(tmp_path / "out"), rejects=rejects)
     kept = spark.read.parquet(rejects).collect()
     assert sorted((r.value, r.n_fields) for r in kept) == [("", 1), ("9 S9 a b c", 5)]
+    for row in kept:
+        lines = Path(row.file_name.removeprefix("file:")).read_bytes().decode().splitlines()
+        assert lines[row.line_no - 1] == row.value
 
 
 def test_output_overlapping_an_input_is_refused(spark, tmp_path):
@@ -84,7 +87,7 @@ def test_output_overlapping_an_input_is_refused(spark, tmp_path):
     assert {p.name: p.read_bytes() for p in Path(source).iterdir()} == before
 
 
-def test_path_checks():
+def test_path_checks(spark):
     check_output_path("/data/out", ["/data/in", "file:///data/input"])
     for bad in ["/data/in", "/data/in/x", "/data", "file:/data/in/"]:
         with pytest.raises(ValueError):

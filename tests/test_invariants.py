@@ -87,7 +87,7 @@ def test_lookup_without_broadcast_spreads_hot_keys(spark):
     dim = spark.range(50).select(F.concat(F.lit("k"), F.col("id").cast("string")).alias("key"), F.lit("name").alias("name"))
     dim = dim.unionByName(spark.createDataFrame([("hot", "Hot"), ("unused", "x")], "key string, name string"))
     expected = sorted((r.key, r.line_no, r.name) for r in facts.join(dim, "key", "left").collect())
-    salted = left_lookup_facts(facts, dim, "key", broadcast_rows=0, hot_keys=4, salts=8)
+    salted = left_lookup_facts(facts, dim, "key", broadcast_bytes=0, rows_per_task=50)
     plan = physical_plan(salted)
     assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
     old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
