@@ -95,7 +95,7 @@ def _deal(block: int, buckets: int, keys: np.ndarray, *more: np.ndarray) -> pa.T
     """One row for each bucket; keys are sorted, and each bucket gets a range of them."""
     cuts = np.searchsorted(keys >> _U64(32), (np.arange(buckets + 1, dtype=np.uint64) << _U64(32)) // _U64(buckets))
     full = np.flatnonzero(cuts[1:] > cuts[:-1])
-    columns = [[x[cuts[i] : cuts[i + 1]].tobytes() for i in full] for x in (keys, *more)]
+    columns = [[_packed(x[cuts[i] : cuts[i + 1]]) for i in full] for x in (keys, *more)]
     return _packs(full, [block] * len(full), columns + [[None] * len(full)] * (len(_PACK_NAMES) - len(columns)))
 
 
@@ -106,11 +106,20 @@ def _packs(buckets: list[int], blocks: list[int], columns: list[list[bytes | Non
     )
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """First the first bytes of all values, then the second ones, and so on: bytes that hardly change then compress well."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
 def _values(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """All packed values, and the row of each."""
     data, bounds = text_bytes(column)
-    n = np.diff(bounds) // np.dtype(kind).itemsize
-    return np.frombuffer(data.tobytes(), kind), np.repeat(np.arange(len(n)), n)
+    width = np.dtype(kind).itemsize
+    out = np.empty((len(data) // width, width), np.uint8)
+    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+        out[a // width : b // width] = data[a:b].reshape(width, -1).T
+    n = np.diff(bounds) // width
+    return out.reshape(-1).view(kind), np.repeat(np.arange(len(n)), n)
 
 
 def _first_pass(length: int, buckets: int):
@@ -132,7 +141,7 @@ def _shared(table: pa.Table) -> pa.Table:
     shared[order[:-1][same]] = True
     cuts = np.searchsorted(row[shared], np.arange(len(table) + 1))
     keys = keys[shared]
-    packs = [keys[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    packs = [_packed(keys[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
     return pa.table({"block": table["block"], "keys": pa.array(packs, pa.binary())})
 
 
@@ -155,7 +164,7 @@ def _second_pass(length: int, buckets: int):
         new = np.append(True, (anchor[1:] != anchor[:-1]) | (whole[1:] != whole[:-1]))
         old = doc > doc[np.flatnonzero(new)][np.cumsum(new) - 1]
         block = key[0].as_py()
-        done = [start[old].astype(np.uint32).tobytes(), count[old].astype(np.uint8).tobytes()]
+        done = [_packed(start[old].astype(np.uint32)), _packed(count[old].astype(np.uint8))]
         done = _packs([-1 - block], [block], [[None], [None], [None], done[:1], done[1:], [None]])
         columns = anchor, whole, doc, start.astype(np.uint32), count.astype(np.uint8), sides.astype(np.uint32)
         return pa.concat_tables([done, _deal(block, buckets, *(x[~old] for x in columns))])
@@ -188,7 +197,7 @@ def _settle(table: pa.Table) -> pa.Table:
         cuts = np.searchsorted(row[chosen], np.arange(len(table) + 1))
         full = np.flatnonzero(cuts[1:] > cuts[:-1])
         s, c = starts[chosen], counts[chosen]
-        out.append(_runs(table["block"].take(pa.array(full)), [final] * len(full), [s[cuts[i] : cuts[i + 1]].tobytes() for i in full], [c[cuts[i] : cuts[i + 1]].tobytes() for i in full]))
+        out.append(_runs(table["block"].take(pa.array(full)), [final] * len(full), [_packed(s[cuts[i] : cuts[i + 1]]) for i in full], [_packed(c[cuts[i] : cuts[i + 1]]) for i in full]))
     return pa.concat_tables(out)
 
 
@@ -232,7 +241,7 @@ def _settle_windows(table: pa.Table) -> pa.Table:
     cuts = np.searchsorted(row[old], np.arange(len(table) + 1))
     starts = starts[old]
     packs = [starts[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-    return _runs(table["block"], [True] * len(packs), [x.tobytes() for x in packs], [b"\x01" * len(x) for x in packs])
+    return _runs(table["block"], [True] * len(packs), [_packed(x) for x in packs], [b"\x01" * len(x) for x in packs])
 
 
 def _cut(length: int):
