@@ -89,10 +89,10 @@ def _sign(size: int, permutations: int, band: int):
 
 
 def _link(size: int, percent: int):
-    """Links within one block of a candidate cluster: each document with the first of its group."""
+    """Links between the groups of one block of documents; documents of one group are linked already."""
 
     def run(block: pa.Table) -> pa.Table:
-        block = block.sort_by("id")
+        block = block.sort_by([("group", "ascending"), ("id", "ascending")])
         hashes, at = words(*text_bytes(block["text"]))
         sets = [shingles(hashes[a:b], size) for a, b in zip(at[:-1], at[1:], strict=True)]
         sizes = np.array([len(x) for x in sets])
@@ -101,10 +101,11 @@ def _link(size: int, percent: int):
         _, item = np.unique(items, return_inverse=True)
         cuts = np.concatenate([[0], np.cumsum(np.bincount(item))])
         holders, item_at = owner[order], np.concatenate([[0], np.cumsum(sizes)])
-        group = np.arange(len(sets))
+        known = block["group"].to_numpy()
+        group = np.searchsorted(known, known)
         for i in range(len(sets)):
             # Two documents in different groups can't both be in the first document's group.
-            if i and group[i] == group[0]:
+            if group[i] == group[0] and (i or group[-1] == group[0]):
                 continue
             mine = item[item_at[i] : item_at[i + 1]]
             lengths = cuts[mine + 1] - cuts[mine]
@@ -113,13 +114,18 @@ def _link(size: int, percent: int):
             near = (shared > 0) & (100 * shared >= percent * (sizes + sizes[i] - shared))
             joined = np.unique(group[near])
             group[np.isin(group, joined)] = joined[0]
-        ids = block["id"].to_numpy()
-        linked = group != np.arange(len(sets))
-        return pa.table({"a": ids[linked], "b": ids[group[linked]]})
+        links = np.unique(np.stack([known, known[group]], axis=1)[known != known[group]], axis=0)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
     return run
 
 
+def _grouped(clusters: DataFrame, links: DataFrame) -> DataFrame:
+    """``clusters`` with each document's ``group`` moved to where ``links`` lead."""
+    moves = connected_components(links).select(F.col("id").alias("group"), F.col("component").alias("_to"))
+    return clusters.join(moves, "group", "left").select("id", "component", F.coalesce("_to", "group").alias("group"))
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -139,8 +145,9 @@ def near_duplicates(
     document.  Other columns of ``docs`` are not looked at.
 
     Equal sets meet once, through one representative.  Candidates are found by links from each
-    bucket's members to its smallest id, never by pairs; clusters of candidates are compared in
-    blocks of bounded size, and a block returns at most one link for each document.
+    bucket's members to its smallest id, never by pairs.  Clusters of candidates are compared in
+    blocks of bounded size, and a block returns at most one link for each document.  The work grows with
+    a cluster's size times the number of its documents that are outside its largest group.
     """
     checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -158,18 +165,30 @@ def near_duplicates(
     candidates = members.join(buckets.select("bucket", "hub").checkpoint(), "bucket").where("id != hub").select("id", "hub").distinct()
     clusters = connected_components(candidates, "id", "hub")
 
-    # Each cluster is dealt into blocks, and every two blocks of a cluster meet.
+    # Each cluster is dealt into blocks, and its smallest id goes into every one: near-copies of one text are
+    # linked through it.
+    linked = lambda met: docs.join(met, "id").groupBy(*(c for c in met.columns if c not in ("id", "group"))).applyInArrow(_link(shingle_words, percent), "a long, b long")
+    place = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("id") / BLOCK).cast("int").alias("blocks")).checkpoint()
-    mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    everywhere = F.when(F.col("id") == F.col("component"), F.expr("sequence(0, blocks - 1)")).otherwise(F.array(place(F.col("blocks"))))
+    met = clusters.join(sizes, "component").select("id", F.col("id").alias("group"), "component", F.explode(everywhere).alias("block"))
+    grouped = _grouped(clusters.withColumn("group", F.col("id")), linked(met)).checkpoint()
+
+    # Where a cluster of several blocks is left with several groups, documents outside its largest group meet
+    # all others.  That group's documents don't meet each other again.
+    counts = grouped.join(sizes.where("blocks > 1"), "component").groupBy("component", "group").agg(F.count("id").alias("n"))
+    largest = counts.groupBy("component").agg(F.max(F.struct("n", "group")).alias("top"), F.sum("n").alias("n")).where("n > top.n")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    largest = largest.select("component", F.col("top.group").alias("main"), blocks(F.col("top.n")).alias("inner"), blocks(F.col("n") - F.col("top.n")).alias("outer"))
+    inside = F.col("group") == F.col("main")
     met = (
-        clusters.join(sizes, "component")
-        .select("id", "component", mine.alias("mine"), F.explode(F.expr("sequence(0, greatest(blocks - 2, 0))")).alias("other"))
-        .withColumn("other", F.col("other") + (F.col("other") >= F.col("mine")).cast("int"))
-        .select("id", "component", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"))
+        grouped.join(largest.checkpoint(), "component")
+        .withColumn("mine", F.when(inside, F.col("outer") + place(F.col("inner"))).otherwise(place(F.col("outer"))))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1)))
+        .where("mine != other")
+        .select("id", "group", "component", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"))
     )
-    blocks = docs.join(met, "id").groupBy("component", "low", "high")
-    links = blocks.applyInArrow(_link(shingle_words, percent), "a long, b long")
-    groups = connected_components(links)
+    groups = _grouped(grouped, linked(met)).select("id", F.col("group").alias("component"))
 
     firsts = firsts.join(groups.withColumnRenamed("id", "first"), "first", "left").select(*marks, F.coalesce("component", "first").alias("component")).checkpoint()
     return signed.drop("bands").join(firsts, marks, "left").select(

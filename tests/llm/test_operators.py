@@ -60,8 +60,9 @@ def test_components(spark):
     assert got == {3: 3, 4: 3, 5: 3, 9: 3, 7: 7, 8: 7, **dict.fromkeys(range(100, 141), 100)}
 
 
-@pytest.mark.parametrize("size", [4, 5])
-def test_near_duplicates(docs, size):
+@pytest.mark.parametrize(("size", "block"), [(4, neardup.BLOCK), (4, 3), (5, 3)])
+def test_near_duplicates(docs, size, block, monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK", block)
     sets = {i: {tuple(w[k : k + size]) for k in range(max(len(w) - size + 1, 1))} if (w := _words(x)) else set() for i, x in TEXTS.items()}
     group = {i: i for i in sets}
     for a in sets:
