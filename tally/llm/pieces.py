@@ -45,45 +45,48 @@ def split_units(text: str) -> Column:
 
 
 def encode_words(words: DataFrame, path: str) -> DataFrame:
-    """Add ``ids`` to rows with a distinct, non-empty ``word`` (:func:`split_units`)."""
+    """Add ``ids`` to rows with a distinct, non-empty ``word`` (:func:`split_units`).
+
+    Words that are already dealt out by ``word`` are not shuffled again.
+    """
     pieces = piece_table(words.sparkSession, path)
     longest = pieces.agg(F.max(F.length("piece"))).first()[0]
-    starts = words.select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("start"))
-    spans = starts.select("word", "start", F.explode(F.expr(f"sequence(1, least({longest}, length(word) - start + 1))")).alias("size"))
-    found = spans.withColumn("piece", F.expr("substring(word, start, size)")).join(F.broadcast(pieces), "piece", "left")
-    # A single character can always be written as bytes.
-    edges = found.where(F.col("id").isNotNull() | (F.col("size") == 1)).groupBy("word").agg(
-        F.collect_list(F.struct((F.col("start") + F.col("size") - 1).alias("end"), "start", F.coalesce("score", F.lit(BYTES_SCORE)).alias("score"), "id")).alias("edges")
+    starts = words.select("*", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("start"))
+    spans = starts.select("*", F.explode(F.expr(f"sequence(1, least({longest}, length(word) - start + 1))")).alias("size"))
+    # Numbers are found much faster than strings; the piece itself decides.
+    spans = spans.withColumn("part", F.expr("substring(word, start, size)")).withColumn("part_hash", F.xxhash64("part"))
+    found = spans.join(F.broadcast(pieces.withColumn("part_hash", F.xxhash64("piece"))), "part_hash", "left").withColumn("id", F.when(F.col("part") == F.col("piece"), F.col("id")))
+    # A single character can always be written as bytes; its place stands for them, as a negative id.
+    edge = F.struct(
+        (F.col("start") + F.col("size") - 1).alias("end"), "start", F.when(F.col("id").isNull(), BYTES_SCORE).otherwise(F.col("score")).alias("score"), F.coalesce("id", -F.col("start")).alias("id")
     )
-    best = F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("start"), F.lit(None).cast("int").alias("id"))
-
-    def arrive(paths: Column, end: Column) -> Column:
-        ways = F.transform(
-            F.filter("edges", lambda e: e["end"] == end),
-            lambda e: F.struct((F.get(paths, e["start"] - 1)["score"] + e["score"]).alias("score"), e["start"].alias("start"), e["id"].alias("id")),
-        )
-        return F.array_append(paths, F.array_max(ways))
-
-    paths = edges.select("word", F.aggregate(F.sequence(F.lit(1), F.length("word")), F.array(best), arrive).alias("paths"))
-    # Back from the end: the next edge to take ends where the last one starts.
-    walk = F.aggregate(
-        F.reverse(F.sequence(F.lit(1), F.length("word"))),
-        F.struct(F.length("word").alias("at"), F.array().cast("array<struct<start: int, end: int, id: int>>").alias("taken")),
-        lambda state, end: F.when(
-            state["at"] == end,
-            F.struct(
-                (F.get("paths", end)["start"] - 1).alias("at"),
-                F.array_append(state["taken"], F.struct(F.get("paths", end)["start"].alias("start"), end.alias("end"), F.get("paths", end)["id"].alias("id"))).alias("taken"),
-            ),
-        ).otherwise(state),
-    )["taken"]
-    codes = F.lit(byte_ids(path))
-    char_bytes = lambda edge: F.hex(F.encode(F.substr(F.col("word"), edge["start"], F.lit(1)), "UTF-8"))
-    as_bytes = lambda edge: F.transform(
-        F.sequence(F.lit(1), F.length(char_bytes(edge)), F.lit(2)), lambda i: F.get(codes, F.conv(F.substr(char_bytes(edge), i, F.lit(2)), 16, 10).cast("int"))
+    edges = found.where(F.col("id").isNotNull() | (F.col("size") == 1)).groupBy(*words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+
+    # ``paths`` has the best path to each place before ``end``, ``best`` the last edge of the best one to ``end`` so far.
+    nothing = F.expr(
+        "struct(cast(array() as array<struct<score: double, ids: array<int>>>) as paths, 0 as end, struct(0D as score, 0 as start, 0 as id) as best)"
     )
-    taken = paths.select("word", F.reverse(walk).alias("taken"))
-    return taken.select("word", F.flatten(F.transform("taken", lambda e: F.when(e["id"].isNotNull(), F.array(e["id"])).otherwise(as_bytes(e)))).alias("ids"))
+
+    def path_to_end(state: Column) -> Column:
+        before = F.get(state["paths"], state["best"]["start"] - 1)["ids"]
+        return F.when(state["end"] == 0, F.array().cast("array<int>")).otherwise(F.array_append(before, state["best"]["id"]))
+
+    def follow(state: Column, edge: Column) -> Column:
+        before = F.when(edge["start"] - 1 == state["end"], state["best"]["score"]).otherwise(F.get(state["paths"], edge["start"] - 1)["score"])
+        way = F.struct((before + edge["score"]).alias("score"), edge["start"].alias("start"), edge["id"].alias("id"))
+        done = F.array_append(state["paths"], F.struct(state["best"]["score"].alias("score"), path_to_end(state).alias("ids")))
+        same_end = F.struct(state["paths"].alias("paths"), state["end"].alias("end"), F.greatest(state["best"], way).alias("best"))
+        return F.when(edge["end"] == state["end"], same_end).otherwise(F.struct(done.alias("paths"), edge["end"].alias("end"), way.alias("best")))
+
+    taken = edges.select(*words.columns, F.aggregate("edges", nothing, follow, path_to_end).alias("ids"))
+    codes = F.lit(byte_ids(path))
+
+    def as_bytes(place: Column) -> Column:
+        digits = F.hex(F.encode(F.substr(F.col("word"), place, F.lit(1)), "UTF-8"))
+        return F.transform(F.sequence(F.lit(1), F.length(digits), F.lit(2)), lambda i: F.get(codes, F.conv(F.substr(digits, i, F.lit(2)), 16, 10).cast("int")))
+
+    spelled = F.flatten(F.transform("ids", lambda i: F.when(i < 0, as_bytes(-i)).otherwise(F.array(i))))
+    return taken.withColumn("ids", F.when(F.exists("ids", lambda i: i < 0), spelled).otherwise(F.col("ids")))
 
 
 def encode_texts(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -109,4 +112,4 @@ def encoded_words_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct word of all ``documents`` with its number of occurrences and its piece ids."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").where("text != ''")
     words = docs.select(F.explode(split_units("text")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return words.join(encode_words(words, os.path.join(os.environ["TOKENIZER_DIR"], MODEL)), "word")
+    return encode_words(words, os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
