@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tally.llm.bytescan import mix, text_bytes, words
 from tally.llm.components import connected_components
+from tally.llm.tokens import in_parts
 from tally.session import checkpoint_dir
 
 #: Permutations of the hash space; each gives a smallest and a largest value.
@@ -71,7 +72,7 @@ def _bands(signature_: np.ndarray, band: int) -> np.ndarray:
 
 def _sign(size: int, permutations: int, band: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in in_parts(whole, 1)):
             hashes, at = words(*text_bytes(batch.column(1)))
             sizes, marks, bands = [], [], []
             for a, b in zip(at[:-1], at[1:], strict=True):
