@@ -3,7 +3,7 @@
     python -m corpus_pipeline /tables /out/packed
 
 Each stage gets what the one before kept, as a table with the columns of ``documents`` (doc_id, text,
-...); the last one returns the sequences' layout.
+...); the last one returns the sequences' token ids, each document's piece with its place.
 """
 
 from __future__ import annotations
@@ -52,9 +52,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each document's tokens stand in the training sequences."""
-    pieces = cut_documents(docs, default_tokenizer())
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    """The training sequences: each document's token ids and where they stand."""
+    return pack(cut_documents(docs, default_tokenizer())).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

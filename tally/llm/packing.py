@@ -90,6 +90,7 @@ def pack(
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length``.
 
+    All other columns, such as ``ids``, stay: a sequence is the ids of its rows by ``offset``.
     A sequence holds at most ``capacity`` tokens, ``documents`` pieces, and ``attention`` as sum of
     squared lengths (``capacity`` ** 2 if not given, which never binds).  Pieces are dealt at random into
     groups of about 256 sequences, and each group is packed on its own; at most one sequence of a group stays
@@ -118,5 +119,5 @@ def pack(
 
 def packed_documents_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of ``documents`` with its place in a sequence of 4096 tokens."""
-    pieces = cut_documents(spark.read.parquet(f"{folder}/documents.parquet"), default_tokenizer())
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    packed = pack(cut_documents(spark.read.parquet(f"{folder}/documents.parquet"), default_tokenizer()))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -163,6 +163,19 @@ def test_packing_keeps_every_capacity(spark, docs):
         packing.pack(cut.drop("ids"), 100).collect()
 
 
+def test_packed_sequences_hold_the_token_ids(spark, docs):
+    whole = Tokenizer.from_file(tokens.default_tokenizer())
+    expected = {i: [*whole.encode(x or "", add_special_tokens=False).ids, 1] for i, x in TEXTS.items()}
+    packed = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    sequences = {}
+    for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+        sequences.setdefault(r.sequence_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
+    got = {}
+    for r in sorted(packed, key=lambda r: (r.doc_id, r.piece)):
+        got.setdefault(r.doc_id, []).extend(sequences[r.sequence_id][r.offset : r.offset + r.length])
+    assert got == expected
+
+
 def test_attention_capacity():
     sequence, _ = packing.best_fit(np.array([6, 6, 3, 3, 3]), np.array([12.0, 9, 50]), np.array([1, 0.1, 0.1]))
     assert all((np.array([6, 6, 3, 3, 3])[sequence == s] ** 2).sum() <= 50 for s in set(sequence))
