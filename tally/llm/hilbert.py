@@ -64,9 +64,9 @@ def shard(docs: DataFrame, by: Sequence[str], shards: int, key: str = "doc_id",
     """Add ``curve``, ``shard`` from 0 and ``slot`` from 0, the place in the shard, to every row.
 
     Shards are runs of the Hilbert curve through the columns ``by``; their numbers of rows differ by one at
-    most.  Null is the lowest value.  Rows at one point go by ``key``, then by all other columns, so equal rows
-    may stand in any order.  Only the columns of ``docs`` are moved: leave texts out and join them later, or write with
-    :func:`write_shards`.
+    most.  Null is the lowest value.  Rows at one point go by ``key``, then by a hash of all other columns, so
+    equal rows may stand in any order.  All columns of ``docs`` move with their rows, texts too;
+    :func:`write_shards` writes them.
     """
     if clash := {"curve", "shard", "slot"} & {*docs.columns}:
         raise ValueError(f"docs already has {sorted(clash)}")
@@ -80,7 +80,8 @@ def shard(docs: DataFrame, by: Sequence[str], shards: int, key: str = "doc_id",
         return pd.Series(hilbert_index(np.stack(points, axis=1), bits))
 
     rest = [F.col(c) for c in docs.columns if c != key and not dict(docs.dtypes)[c].startswith("map")]
-    placed = with_position(docs.withColumn("curve", curve(*numbers.values())), [F.col("curve"), F.col(key), *rest], pos="_pos")
+    # Range sorts send a sample of their keys to the driver, so texts are none.
+    placed = with_position(docs.withColumn("curve", curve(*numbers.values())), [F.col("curve"), F.col(key), *([F.xxhash64(*rest)] if rest else [])], pos="_pos")
     total = placed.agg(F.count(F.lit(1))).first()[0]
     # Shard s holds the positions from ceil(s * total / shards) on.
     number = F.floor((F.col("_pos") - 1) * shards / F.lit(max(total, 1))) if total * shards < 2**52 else F.expr(f"((_pos - 1) * cast({shards} as decimal(38, 0))) div {total}")
@@ -98,7 +99,8 @@ def sharded_documents_from_tables(spark: SparkSession, folder: str) -> DataFrame
     """Every one of ``documents`` in one of 16 shards by source, language and length."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     text = F.coalesce("text", F.lit(""))
-    measured = docs.select("doc_id", "source", "lang", (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"))
-    return shard(measured, ["source", "lang", "size"], 16).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve"
+    size = F.octet_length(text).cast("long") + 1
+    sharded = shard(docs.withColumn("size", size), ["source", "lang", "size"], 16)
+    return sharded.select(
+        "doc_id", size.alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve"
     )

@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter
 from itertools import pairwise
 
@@ -242,6 +243,19 @@ def test_shards_are_even_runs_of_the_curve(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 1003
 
 
+def test_sharded_documents_are_made_from_rows_with_texts(spark, data_dir, tmp_path, monkeypatch):
+    made = []
+    shard = hilbert.shard
+    monkeypatch.setattr(hilbert, "shard", lambda *args: made.append(shard(*args)) or made[-1])
+    folder = f"{data_dir}/sf0.01"
+    got = {r.doc_id: (r.shard, r.size, r.text_crc32) for r in hilbert.sharded_documents_from_tables(spark, folder).collect()}
+    hilbert.write_shards(made[0], str(tmp_path / "out"), 8)
+    written = {r.doc_id: (r.shard, r.text or "") for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    assert {i: x for i, (_, x) in written.items()} == texts
+    assert got == {i: (s, len(x.encode()) + 1, zlib.crc32(x.encode())) for i, (s, x) in written.items()}
+
+
 def test_empty_tables(spark, empty):
     assert neardup.near_duplicates(empty).count() == 0
     assert repeats.remove_repeats(empty).count() == 0
