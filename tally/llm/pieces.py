@@ -9,7 +9,6 @@ scores: in a model made by merges, scores are ranks and not log probabilities.
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,26 +89,34 @@ def encode_words(words: DataFrame, path: str) -> DataFrame:
 
 
 def encode_texts(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, ids`` for every distinct non-null id; a null or empty text has no ids."""
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    units = texts.where("text != ''").select("doc_id", F.posexplode(split_units("text")).alias("at", "word"))
-    known = encode_words(units.select("word").distinct(), path)
-    ids = units.join(known, "word").groupBy("doc_id").agg(F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("at", "ids"))), lambda x: x["ids"])).alias("ids"))
-    return texts.select("doc_id").where("doc_id is not null").distinct().join(ids, "doc_id", "left").select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
+    """``doc_id, ids`` for every row, also without an id or with a repeated one; a null or empty text has no ids."""
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    units = texts.select("row", "doc_id", F.posexplode_outer(F.when(F.col("text") != "", split_units("text"))).alias("at", "word"))
+    known = encode_words(units.where("word is not null").select("word").distinct(), path)
+    found = units.join(known, "word", "left").withColumn("ids", F.when(F.col("word").isNull(), F.array().cast("array<int>")).otherwise(F.col("ids")))
+    in_order = F.transform(F.sort_array(F.collect_list(F.struct("at", "ids"))), lambda x: x["ids"])
+    return found.groupBy("row", "doc_id").agg(F.flatten(in_order).alias("ids")).drop("row")
+
+
+def decoded_text(path: str, ids: str = "ids") -> Column:
+    """The text of a column of ids, without the space that encoding puts first."""
+    model = SentencePieceProcessor(model_file=path)
+    codes = [model.id_to_piece(i).encode().hex() for i in range(model.get_piece_size())]
+    for b, i in enumerate(byte_ids(path)):
+        codes[i] = f"{b:02x}"
+    # One constant, split once when the query is planned.
+    table = F.split(F.lit(",".join(codes)), ",")
+    data = F.unhex(F.array_join(F.transform(ids, lambda i: F.get(table, i)), ""))
+    return F.substr(F.replace(F.decode(data, "UTF-8"), F.lit(SPACE), F.lit(" ")), F.lit(2))
 
 
 def decode(encoded: DataFrame, path: str, key: str = "word") -> DataFrame:
-    """``key, decoded`` from rows of ``key, ids`` with distinct keys: the text, without the space that encoding puts first."""
-    pieces = piece_table(encoded.sparkSession, path).select("id", F.hex(F.encode("piece", "UTF-8")).alias("code"))
-    single = encoded.sparkSession.createDataFrame([(i, f"{b:02X}") for b, i in enumerate(byte_ids(path))], "id int, code string")
-    parts = encoded.select(key, F.posexplode("ids").alias("at", "id")).join(F.broadcast(reduce(DataFrame.unionAll, [pieces, single])), "id")
-    joined = parts.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("at", "code"))).alias("parts"))
-    text = F.replace(F.decode(F.unhex(F.array_join("parts.code", "")), "UTF-8"), F.lit(SPACE), F.lit(" "))
-    return joined.select(key, F.substr(text, F.lit(2)).alias("decoded"))
-
-
-def encoded_words_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct word of all ``documents`` with its number of occurrences and its piece ids."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").where("text != ''")
-    words = docs.select(F.explode(split_units("text")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return encode_words(words, os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
+    """``key, decoded`` from rows of ``key, ids``."""
+    return encoded.select(key, decoded_text(path).alias("decoded"))
+
+
+def encoded_documents_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Every one of ``documents`` with its piece ids and a checksum of the text that they decode to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
+    encoded = encode_texts(spark.read.parquet(f"{folder}/documents.parquet"), path)
+    return encoded.select("doc_id", "ids", F.crc32(F.encode(decoded_text(path), "UTF-8")).alias("text_crc32"))

@@ -192,6 +192,15 @@ def test_pieces_round_trip(spark, docs):
     assert all(len(got[i]) <= len(model.encode(x or "")) + 1 + len(x or "") // pieces.LONGEST for i, x in TEXTS.items())
 
 
+def test_every_document_is_encoded(spark, tmp_path):
+    rows = [(1, "Stones in the  river"), (1, "another über-text"), (None, "☃ no id"), (2, ""), (3, None), (4, "the the the")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    model = SentencePieceProcessor(model_file=f"{os.environ['TOKENIZER_DIR']}/{pieces.MODEL}")
+    got = pieces.encoded_documents_from_tables(spark, str(tmp_path)).collect()
+    read = [(r.doc_id, "".join(model.decode(r.ids)), r.text_crc32) for r in got]
+    assert sorted(read, key=str) == sorted(((i, x or "", zlib.crc32((x or "").encode())) for i, x in rows), key=str)
+
+
 def test_language_model(docs):
     got = {r.doc_id: r for r in lm.score_texts(docs, F.col("doc_id") % 7 == 0).collect()}
     read = {i: [*_words(x), None] for i, x in TEXTS.items()}
