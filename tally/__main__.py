@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import json
 
-from tally.plans import catalogue, invoices, saved
+from tally.plans import billing, book_table, catalogue, invoices, saved
 from tally.session import build_session, checkpoint_dir
 from tally.sources.lines import scan_lines
 from tally.streaming import counts as streaming
@@ -57,6 +57,14 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("table")
     p.add_argument("inputs", nargs="+")
 
+    p = jobs.add_parser("load-invoices", help="load invoice files into a typed table, folder by folder")
+    p.add_argument("inputs", nargs="+")
+    p.add_argument("table")
+
+    p = jobs.add_parser("update-books", help="take catalogue files into the typed table of books")
+    p.add_argument("inputs", nargs="+")
+    p.add_argument("table")
+
     for name, text in [("stream-seller-counts", "keep seller counts current"),
                        ("stream-top-categories", "keep the named top ten current")]:
         p = jobs.add_parser(name, help=text)
@@ -93,6 +101,10 @@ def main(argv: list[str] | None = None) -> None:
         saved.create_seller_totals(lines, args.table)
     elif args.job == "update-seller-totals":
         saved.update_seller_totals(spark, args.table, scan_lines(spark, args.inputs, line_numbers=False))
+    elif args.job == "load-invoices":
+        billing.load_invoices(scan_lines(spark, args.inputs), args.table, args.inputs)
+    elif args.job == "update-books":
+        book_table.update_books(args.table, scan_lines(spark, args.inputs))
     else:
         checkpoint = args.checkpoint or f"{checkpoint_dir(spark).rstrip('/')}/{args.job}"
         lines = streaming.read_lines_stream(spark, args.landing, max_files_per_trigger=args.max_files)

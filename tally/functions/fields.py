@@ -71,3 +71,18 @@ def count_text_is_integer(text: Column) -> Column:
 def parse_count(text: Column) -> Column:
     """``text`` as ``bigint``; null when it is not a valid count."""
     return F.when(count_text_is_integer(text), F.trim(text, F.lit(SPACE)).try_cast("long"))
+
+
+def parse_day(text: Column) -> Column:
+    """``text`` as a date if it is eight ASCII digits (yyyyMMdd) that name a real day from year 1 on, else null."""
+    spelled = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
+    return F.when(text.rlike(r"\A[0-9]{8}\z") & ~text.startswith("0000"), spelled.try_cast("date"))
+
+
+def parse_amount(text: Column, digits: int, signed: bool = False) -> Column:
+    """``text`` as a decimal if it is 1 to ``digits`` ASCII digits, a point and two ASCII digits, else null.
+
+    With ``signed`` a minus sign may come first.
+    """
+    shape = rf"\A{'-?' if signed else ''}[0-9]{{1,{digits}}}\.[0-9]{{2}}\z"
+    return F.when(text.rlike(shape), text.try_cast(f"decimal({digits + 2},2)"))

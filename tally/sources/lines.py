@@ -32,6 +32,29 @@ def _file_name(spark: SparkSession, root: str | None) -> Column:
     return F.when(name.startswith(top), F.substring(name, len(top) + 1, 1 << 30)).otherwise(outside)
 
 
+def place_lines(text: DataFrame) -> DataFrame:
+    """Lines of text files, read as a table or a stream, with the input split that each came from."""
+    return text.select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_start"), "value")
+
+
+def number_lines(placed: DataFrame, root: str | None = None) -> DataFrame:
+    """Whole files' lines (:func:`place_lines`) as ``file_name, line_no, value``, numbered split by split."""
+    raw = placed.withColumn("_row", F.monotonically_increasing_id())
+    splits = raw.groupBy("_path", "_start").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first")
+    )
+    earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "_path", "_start", "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")
+    )
+    numbered = raw.join(offsets, ["_path", "_start"])
+    return numbered.select(
+        _file_name(placed.sparkSession, root).alias("file_name"),
+        (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line_no"),
+        "value",
+    )
+
+
 def scan_lines(
     spark: SparkSession, paths: str | Sequence[str], root: str | None = None, line_numbers: bool = True, line_sep: str | None = None
 ) -> DataFrame:
@@ -51,26 +74,9 @@ def scan_lines(
     ``line_numbers=False`` and get a null ``line_no`` instead.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = spark.read.text(paths, lineSep=line_sep).select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_row"),
-        "value",
-    )
+    raw = place_lines(spark.read.text(paths, lineSep=line_sep))
     if not line_numbers:
         return raw.select(
             _file_name(spark, root).alias("file_name"), F.lit(None).cast("long").alias("line_no"), "value"
         )
-    splits = raw.groupBy("_path", "_start").agg(
-        F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first")
-    )
-    earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(
-        "_path", "_start", "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")
-    )
-    numbered = raw.join(offsets, ["_path", "_start"])
-    return numbered.select(
-        _file_name(spark, root).alias("file_name"),
-        (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line_no"),
-        "value",
-    )
+    return number_lines(raw, root)

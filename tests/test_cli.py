@@ -4,7 +4,7 @@ import json
 from pathlib import Path
 
 from tally.__main__ import main
-from tally.plans import saved
+from tally.plans import billing, book_table, saved
 from tally.streaming.counts import read_seller_counts, read_top_categories
 
 FILLER = "\t".join(["b", "978", "title", "author", "pub", "2000", "9.99", "100", "en", "paper"])
@@ -50,6 +50,15 @@ def test_every_job_runs_from_the_command_line(spark, tmp_path, capsys):
     main(["update-seller-totals", table, str(efp)])
     assert dict(saved.read_seller_totals(spark, table).collect()) == {"S1": 7, "S2": 1, "S9": 1}
 
+    (efp / "day2.txt").write_text("4 S1 b 20260101 1.50 K\n")
+    main(["load-invoices", str(efp), str(tmp_path / "invoices")])
+    assert [(r.line_no, r.seller_code) for r in billing.read_invoices(spark, str(tmp_path / "invoices")).collect()] == [(1, "S1")]
+    assert billing.read_set_aside(spark, str(tmp_path / "invoices")).count() == 4
+    (efp / "day2.txt").unlink()
+
+    main(["update-books", str(books), str(tmp_path / "catalogue")])
+    assert [(r.line_no, r.cate_id) for r in book_table.read_books(spark, str(tmp_path / "catalogue")).collect()] == [(3, "c2")]
+
     main(["stream-seller-counts", str(efp), str(tmp_path / "live"), "--checkpoint", str(tmp_path / "ck"), "--once",
           "--max-files", "1"])
     assert dict(read_seller_counts(spark, str(tmp_path / "live")).collect()) == {"S1": 2, "S2": 1}

@@ -1,18 +1,17 @@
 """Every table query against its DuckDB statement, on the shared line tables."""
 
-import math
+from collections import Counter
 
 import duckdb
-import pandas as pd
 import pytest
 
-from tally.plans import catalogue, invoices, saved
+from tally.plans import billing, book_table, catalogue, category_tree, invoices, saved
 
 TABLES = ["invoice_lines", "book_lines", "category_lines", "count_lines"]
 
 
 def _cases():
-    for module in (invoices, catalogue, saved):
+    for module in (invoices, catalogue, saved, billing, category_tree, book_table):
         for name in dir(module):
             if name.endswith("_from_tables"):
                 query = name[: -len("_from_tables")]
@@ -21,23 +20,10 @@ def _cases():
                     yield pytest.param(getattr(module, name), sql, id=query)
 
 
-def _normalise(value):
-    if value is None or value is pd.NA:
-        return None
-    if isinstance(value, float):
-        if math.isnan(value):
-            return None
-        if value.is_integer():
-            return int(value)
-    if hasattr(value, "tolist"):
-        value = value.tolist()
-    if isinstance(value, (list, tuple)):
-        return tuple(_normalise(v) for v in value)
-    return value
-
-
-def _rows(frame, columns):
-    return sorted((tuple(_normalise(v) for v in row) for row in frame[columns].itertuples(index=False)), key=repr)
+def _counted(rows):
+    """Rows in any order, repeated ones counted; lists as tuples."""
+    fixed = lambda v: tuple(map(fixed, v)) if isinstance(v, (list, tuple)) else v
+    return Counter(map(fixed, rows))
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -52,8 +38,7 @@ def tables(request, data_dir):
 @pytest.mark.parametrize("query, sql", list(_cases()))
 def test_query_matches_sql(spark, tables, query, sql):
     folder, con = tables
-    got = query(spark, folder).toPandas()
-    expected = con.execute(sql).df()
-    columns = list(expected.columns)
-    assert list(got.columns) == columns
-    assert _rows(got, columns) == _rows(expected, columns)
+    got = query(spark, folder)
+    expected = con.execute(sql)
+    assert got.columns == [column[0] for column in expected.description]
+    assert _counted(got.collect()) == _counted(expected.fetchall())
