@@ -22,28 +22,32 @@ GROUP_SEQUENCES = 256
 
 
 def cut_documents(
-    docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text", width: int = 4
 ) -> DataFrame:
     """``doc_id, piece, start, length, ids``: the token ids of each document, ``end_id`` last.
 
     Only documents of more than ``capacity`` ids are cut, every ``capacity`` ids.  ids are packed as
-    little-endian unsigned 32-bit numbers.  A null text is empty and gives ``end_id`` alone.
+    little-endian unsigned numbers of ``width`` bytes, 4 or 2; an id that doesn't fit into 2 bytes fails.  A null text is empty
+    and gives ``end_id`` alone.
     """
+    kind = {2: "<u2", 4: "<u4"}[width]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordTokenizer(tokenizer)
         for batch in (part for whole in batches for part in in_parts(whole, 1)):
             ids, at = encoder.encode(batch.column(1))
             rows, pieces, starts, lengths, packed = [], [], [], [], []
-            end = np.array([end_id], dtype="<u4").tobytes()
+            end = np.array([end_id], dtype=kind).tobytes()
+            if len(ids) and ids.max() >> 8 * width:
+                raise ValueError(f"token id {ids.max()} doesn't fit into {width} bytes")
             for row, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist(), strict=True)):
-                data = ids[a:b].astype("<u4").tobytes() + end
+                data = ids[a:b].astype(kind).tobytes() + end
                 for piece, start in enumerate(range(0, b - a + 1, capacity)):
                     rows.append(row)
                     pieces.append(piece)
                     starts.append(start)
                     lengths.append(min(capacity, b - a + 1 - start))
-                    packed.append(data[4 * start : 4 * (start + capacity)])
+                    packed.append(data[width * start : width * (start + capacity)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(packed, pa.binary())],
                 names=["doc_id", "piece", "start", "length", "ids"],
@@ -85,39 +89,52 @@ def best_fit(lengths: np.ndarray, capacities: np.ndarray, weights: np.ndarray) -
     return sequence, offset
 
 
+def about_tokens(docs: DataFrame, text_col: str = "text") -> int:
+    """Roughly how many tokens the texts have, from their bytes."""
+    return int(docs.agg(F.coalesce(F.sum(F.coalesce(F.octet_length(text_col), F.lit(0)) / 4 + 1), F.lit(0.0))).first()[0])
+
+
 def pack(
-    pieces: DataFrame, capacity: int = 4096, documents: int = 4096, attention: int | None = None, weights: tuple[float, ...] = (1.0, 0.01, 0.01)
+    pieces: DataFrame,
+    capacity: int = 4096,
+    documents: int = 4096,
+    attention: int | None = None,
+    weights: tuple[float, ...] = (1.0, 0.01, 0.01),
+    tokens: int | None = None,
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length``.
 
-    All other columns, such as ``ids``, stay: a sequence is the ids of its rows by ``offset``.
-    A sequence holds at most ``capacity`` tokens, ``documents`` pieces, and ``attention`` as sum of
+    All other columns, such as ``ids``, stay: a sequence is the ids of its rows by ``offset``.  Columns that have the added
+    names already are replaced.  A sequence holds at most ``capacity`` tokens, ``documents`` pieces, and ``attention`` as sum of
     squared lengths (``capacity`` ** 2 if not given, which never binds).  Pieces are dealt at random into
     groups of about 256 sequences, and each group is packed on its own; at most one sequence of a group stays
     mostly empty.  A piece over a capacity, or without a length, fails.  Ties go by the other columns.
+
+    ``tokens`` is about how many tokens there are.  If it isn't given, the pieces are kept in the checkpoint folder and counted.
     """
-    checkpoint_dir(pieces.sparkSession)
     capacities = np.array([capacity, documents, attention or capacity**2], dtype=float)
-    pieces = pieces.checkpoint()
-    names = pieces.columns
-    total = pieces.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
-    groups = max(1, round(total / (capacity * GROUP_SEQUENCES)))
+    pieces = pieces.drop("sequence_id", "offset")
+    if tokens is None:
+        checkpoint_dir(pieces.sparkSession)
+        pieces = pieces.checkpoint()
+        tokens = pieces.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    names, groups = pieces.columns, max(1, round(tokens / (capacity * GROUP_SEQUENCES)))
+    group = "_" + max(names, key=len)  # a name that no column has
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        table = table.drop(["_group"]).sort_by([(c, "ascending") for c in names])
-        lengths = table["length"].to_numpy()
-        if (lengths > min(capacities[0], capacities[2] ** 0.5)).any():
-            raise ValueError("a piece is longer than a sequence can take")
-        sequence, offset = best_fit(lengths, capacities, np.array(weights))
+        table = table.select(names).sort_by([(c, "ascending") for c in names])
+        if table["length"].null_count or (table["length"].to_numpy() > min(capacities[0], capacities[2] ** 0.5)).any():
+            raise ValueError("a piece has no length or is longer than a sequence can take")
+        sequence, offset = best_fit(table["length"].to_numpy(), capacities, np.array(weights))
         sequence = key[0].as_py() + sequence * groups
         return table.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset.astype(np.int64)))
 
     schema = ", ".join(f"`{c}` {t}" for c, t in pieces.dtypes) + ", sequence_id long, offset long"
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*names), F.lit(groups)))
-    return dealt.groupBy("_group").applyInArrow(run, schema)
+    return pieces.withColumn(group, F.pmod(F.xxhash64(*names), F.lit(groups))).groupBy(group).applyInArrow(run, schema)
 
 
 def packed_documents_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of ``documents`` with its place in a sequence of 4096 tokens."""
-    packed = pack(cut_documents(spark.read.parquet(f"{folder}/documents.parquet"), default_tokenizer()))
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    packed = pack(cut_documents(docs, default_tokenizer()), tokens=about_tokens(docs))
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -48,7 +48,7 @@ class WordTokenizer:
         self._known: dict[str, list[int]] = {}
 
     def _encode(self, word: str) -> list[int]:
-        if "<|" in word:  # may hold a special token
+        if "<|" in word or not word.isprintable():  # may hold a special token or characters that the tokenizer changes
             return self._whole.encode(word, add_special_tokens=False).ids
         if word.isascii():
             return [x.id for part in _CUT_ASCII.findall(word.lower()) for x in self._pieces.tokenize(part)]
