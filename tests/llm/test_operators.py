@@ -144,7 +144,9 @@ def test_nearest_vectors(spark):
 def test_tokens_equal_those_of_whole_texts():
     import pyarrow as pa
 
-    texts = [*TEXTS.values(), "İstanbul ΟΔΟΣ é a b <|endoftext|>x don't 12ab"]
+    pick = random.Random(1)
+    controls = ["".join(chr(pick.randrange(128)) for _ in range(40)) for _ in range(200)] + ["a\x01b\x7fc \x00", "é\x85x\u200by\u3000z"]
+    texts = [*TEXTS.values(), *controls, "İstanbul ΟΔΟΣ é a b <|endoftext|>x don't 12ab"]
     whole = Tokenizer.from_file(tokens.default_tokenizer())
     ids, at = tokens.WordTokenizer(tokens.default_tokenizer()).encode(pa.array(texts))
     assert [ids[a:b].tolist() for a, b in pairwise(at)] == [whole.encode(x or "", add_special_tokens=False).ids for x in texts]
@@ -160,8 +162,26 @@ def test_packing_keeps_every_capacity(spark, docs):
     for members in map(sorted, sequences.values()):
         assert len(members) <= 5 and members[0][0] == 0 and sum(members[-1]) <= 512
         assert all(a + n == b for (a, n), (b, _) in pairwise(members))
-    with pytest.raises(Exception, match="longer than a sequence"):
-        packing.pack(cut.drop("ids"), 100).collect()
+    for pieces, capacity in ((cut.drop("ids"), 100), (spark.createDataFrame([(None,), (3,)], "length int"), 512)):
+        with pytest.raises(Exception, match="no length or is longer than a sequence"):
+            packing.pack(pieces, capacity).collect()
+    named = spark.createDataFrame([(3, 7, 8, 9)], "length int, _group int, offset int, sequence_id int")
+    assert [r.asDict() for r in packing.pack(named).collect()] == [{"length": 3, "_group": 7, "sequence_id": 0, "offset": 0}]
+
+
+def test_packed_documents_match_a_plain_version(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    whole = Tokenizer.from_file(tokens.default_tokenizer())
+    expected, total = {}, 0
+    for row in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect():
+        ids = [*whole.encode(row.text or "", add_special_tokens=False).ids, 1]
+        total += len(ids)
+        for piece, start in enumerate(range(0, len(ids), 4096)):
+            part = ids[start : start + 4096]
+            expected[row.doc_id, piece] = (start, len(part), zlib.crc32(np.array(part, "<u4").tobytes()))
+    got = packing.packed_documents_from_tables(spark, folder).collect()
+    assert {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32) for r in got} == expected
+    assert len({r.sequence_id for r in got}) <= math.ceil(total / 4096) * 1.01 + 1
 
 
 def test_packed_sequences_hold_the_token_ids(spark, docs):
@@ -229,6 +249,26 @@ def test_training_order(spark):
     assert sorted(read) == list(range(100))
     assert sorted(map(tuple, read.values())) == sorted(tuple(range(i % 9)) for i in range(100))
     assert {r.slot: r.ids for r in trainorder.read_slots(shards, 8, 30, 34).collect()} == {s: read[s] for s in range(30, 35)}
+    with pytest.raises(Exception, match="doesn't fit"):
+        trainorder.training_shards(spark.createDataFrame(rows, "ids binary, shard int"), 7).collect()
+
+
+def test_training_order_is_the_same_however_documents_are_dealt(spark, docs, tmp_path):
+    sequences = packing.cut_documents(docs, tokens.default_tokenizer(), capacity=64, width=2)
+    whole = Tokenizer.from_file(tokens.default_tokenizer())
+    texts = [[*whole.encode(TEXTS[i] or "", add_special_tokens=False).ids, 1] for i in sorted(TEXTS)]
+    in_order = [ids[k : k + 64] for ids in texts for k in range(0, len(ids), 64)]
+    slots = trainorder.permute(np.arange(len(in_order)), len(in_order), key=5)
+    expected = dict(zip(slots.tolist(), in_order, strict=True))
+    for parts in (2, 5):
+        out = str(tmp_path / str(parts))
+        trainorder.training_shards(sequences.repartition(parts), 64, key=5, per_shard=8, order=["doc_id", "piece"], width=2).write.parquet(out)
+        written = spark.read.parquet(out)
+        assert {r.slot: r.ids for r in trainorder.read_slots(written, 64, 0, len(in_order), width=2).collect()} == expected
+        files = {}
+        for r in written.withColumn("file", F.input_file_name()).collect():
+            files.setdefault(r.file, []).append((r.first_slot, r.first_slot + r.sequences))
+        assert len(files) > 1 and all(a[1] == b[0] for spans in files.values() for a, b in pairwise(sorted(spans)))
 
 
 def test_hilbert_curve_visits_neighbours():
