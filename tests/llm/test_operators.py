@@ -333,3 +333,22 @@ def test_pipeline_stages_keep_the_columns(spark, docs):
         assert left.columns == docs.columns
     ids = {r.doc_id for r in left.collect()}
     assert 2 in ids and not ids & {80, 81, 82, 83, 84, 89}
+
+
+def test_pipeline_on_repeated_and_nameless_rows(spark, tmp_path):
+    pick = random.Random(11)
+    words = ["the", "river", "stone", "of", "and", "is", "in", "a", "to", "house", "old", "was", "tree", "by", "light"]
+    text = lambda: ". ".join(" ".join(pick.choice(words) for _ in range(9)) for _ in range(9)) + "."
+    good = [text() for _ in range(8)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    row = lambda i, x: (i, x, "en", "web", len(x or ""))
+    rows = [*(row(i, x) for i, x in enumerate(good[:6])), row(0, good[0]), row(0, good[0]), row(50, good[1]), row(None, good[6]), row(None, "junk"), row(None, None), row(3, good[7]), row(9, "")]
+    spark.createDataFrame(rows, schema).repartition(3).write.parquet(f"{tmp_path}/some/documents.parquet")
+    packed = corpus_pipeline.run(spark, f"{tmp_path}/some").collect()
+    whole = Tokenizer.from_file(tokens.default_tokenizer())
+    expected = Counter(tuple([*whole.encode(x, add_special_tokens=False).ids, 1]) for x in good)
+    assert Counter(tuple(np.frombuffer(r.ids, "<u4").tolist()) for r in packed) == expected
+    assert Counter(r.doc_id for r in packed if r.doc_id not in (1, 50)) == Counter([0, 2, 3, 3, 4, 5, None])
+
+    spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/none/documents.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
