@@ -334,9 +334,10 @@ def top_categories_approx(books: DataFrame, k: int = TOP_K, items_tracked: int =
         F.col("item").alias("cate_id"), F.col("count").cast("long").alias("cnt")
     )
     # A sketch reports only ids that stand out; where counts are too even for that, they are counted.
-    if len(found.take(k)) < k:
+    top = found.take(k)
+    if len(top) < k:
         return top_categories_stage(books, k)
-    return number_small(found, by_count())
+    return top_counts(books.sparkSession.createDataFrame(top, found.schema), k)
 
 
 # ---------------------------------------------------------------------------
@@ -492,7 +493,7 @@ def write_top_categories(
 
     Every name line is checked first, so a short one fails the job before
     anything is written.  The unnamed top ``k`` (``cate_id<TAB>cnt``) is
-    written to ``stage_output`` as a kept result and read back from there;
+    written to ``stage_output`` as a kept result;
     ``output`` gets ``cate_id<TAB>cnt<TAB>name`` lines, a missing name printed
     as ``null``, by count or by id.  Both outputs are replaced; a target
     overlapping an input, or each other, is refused.  Dropped lines are taken

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.fields import SPACE, raw_split
@@ -179,18 +179,18 @@ def seller_ranking(lines: DataFrame, order: str) -> DataFrame:
 def seller_ranking_asc_per_file(lines: DataFrame) -> DataFrame:
     """Each file's sellers by count ascending, then code, with ``pos_in_file``; no order between files.
 
-    A file's counts are sorted where they lie after one exchange by file, and numbered in that order.
+    A large file's sellers are spread over many sorted partitions.
     """
-    order = count_asc_key_asc("seller_code")
-    counts = sort_within_partitions(seller_counts_per_file(lines), order, bucket=["file_name"])
-    place = F.row_number().over(Window.partitionBy("file_name").orderBy(*order))
-    return counts.withColumn("pos_in_file", place.cast("long"))
+    return with_position(seller_counts_per_file(lines), count_asc_key_asc("seller_code"), ["file_name"], "pos_in_file")
 
 
 def write_seller_ranking_per_file(lines: DataFrame, output: str, inputs: Sequence[str] = ()) -> None:
-    """Write each file's ranking as ``seller_code<TAB>cnt`` lines in a folder of its own, ``file_name=...``."""
+    """Write each file's ranking as ``seller_code<TAB>cnt`` lines in a folder of its own, ``file_name=...``.
+
+    A folder's part files, read in name order, are in the ranking's order.
+    """
     check_output_path(output, inputs)
-    ranked = seller_ranking_asc_per_file(lines).sortWithinPartitions("file_name", "pos_in_file")
+    ranked = sort_within_partitions(seller_ranking_asc_per_file(lines).repartitionByRange("file_name", "pos_in_file"), [F.col("file_name"), F.col("pos_in_file")])
     ranked.select("file_name", line_text("seller_code", "cnt").alias("value")).write.mode("overwrite").partitionBy("file_name").text(output, lineSep="\n")
 
 

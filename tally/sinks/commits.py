@@ -9,29 +9,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 LOG_SCHEMA = "number long, full boolean"
 
 
+def _starts(spark: SparkSession, path: str) -> list[int]:
+    """Numbers at which a folder of the log begins, the latest first."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_log")
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [status.getPath().getName() for status in files.listStatus(folder)] if files.exists(folder) else []
+    return sorted((int(name.removeprefix("from=")) for name in found if name.startswith("from=")), reverse=True)
+
+
 def record(spark: SparkSession, path: str, number: int, full: bool) -> None:
-    """Note that part ``number`` is whole; noting it again changes nothing."""
+    """Note that part ``number`` is whole; noting it again changes nothing.
+
+    A full part begins a new folder of the log, so readers never open notes that are older.
+    """
+    start = number if full else next((n for n in _starts(spark, path) if n <= number), number)
     row = spark.createDataFrame([(number, full)], LOG_SCHEMA).coalesce(1)
-    row.write.mode("append").parquet(f"{path.rstrip('/')}/_log")
+    row.write.mode("append").parquet(f"{path.rstrip('/')}/_log/from={start}")
 
 
 def current_parts(spark: SparkSession, path: str, before: int | None = None) -> list[int]:
-    """Numbers of the recorded parts from the latest full one on, below ``before`` if given."""
-    try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(f"{path.rstrip('/')}/_log")
-    except AnalysisException:
-        return []
-    if before is not None:
-        log = log.where(F.col("number") < before)
-    first = log.where("full").agg(F.max("number")).first()[0]
-    if first is not None:
-        log = log.where(F.col("number") >= first)
-    return sorted(row.number for row in log.select("number").distinct().collect())
+    """Numbers of the recorded parts from the latest full one on, below ``before`` if given; none if nothing is recorded."""
+    for start in _starts(spark, path):
+        if before is None or start < before:
+            log = spark.read.schema(LOG_SCHEMA).parquet(f"{path.rstrip('/')}/_log/from={start}")
+            found = {row.number for row in log.collect() if before is None or row.number < before}
+            if found:  # a crash can leave an empty folder
+                return sorted(found)
+    return []
 
 
 def read_parts(spark: SparkSession, path: str, name: str, numbers: list[int]) -> DataFrame:

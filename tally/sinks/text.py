@@ -14,12 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators.records import line_text
-from tally.sources.delimited import parse_counts
-from tally.sources.lines import scan_lines
+from tally.session import checkpoint_dir
 
 
 def _places(path: str) -> list[tuple[str, str, str]]:
-    """File system, host and folder of a path, of each match if it is a glob.
+    """File system, host or bucket, and folder of a path, of each match if it is a glob.
 
     Hadoop resolves the path, so every spelling of a folder gives the same place.
     """
@@ -29,7 +28,7 @@ def _places(path: str) -> list[tuple[str, str, str]]:
     found = files.globStatus(named) if set(path) & set("*?[{") else None
     paths = [status.getPath() for status in found] if found else [named]
     uris = [files.makeQualified(p).toUri() for p in paths]
-    return [(uri.getScheme(), uri.getHost() or "", uri.getPath().rstrip("/") + "/") for uri in uris]
+    return [(uri.getScheme(), uri.getAuthority() or "", uri.getPath().rstrip("/") + "/") for uri in uris]
 
 
 def check_output_path(output: str, inputs: Iterable[str]) -> None:
@@ -84,12 +83,12 @@ def write_quarantine(df: DataFrame, path: str, inputs: Iterable[str] = ()) -> No
 def write_stage(
     df: DataFrame, path: str, key: str, cnt: str = "cnt", inputs: Iterable[str] = ()
 ) -> DataFrame:
-    """Keep ``key<TAB>cnt`` rows as a user-visible intermediate result and continue from it.
+    """Keep ``key<TAB>cnt`` rows as a user-visible intermediate result and continue from them.
 
-    The rows are written (replacing ``path``) in the DataFrame's order, then
-    read back as typed counts, so later steps start from the kept result
-    instead of recomputing it.
+    The rows are computed once, kept in the checkpoint folder, and written in the DataFrame's order, replacing
+    ``path``.  Later steps go on from the rows themselves: text that is read back can differ, as readers drop a byte-order mark.
     """
-    write_tsv(df, path, [key, cnt], single_file=True, inputs=inputs)
-    spark = df.sparkSession
-    return parse_counts(scan_lines(spark, path, line_sep="\n"), key=key, cnt=cnt).select(key, cnt)
+    checkpoint_dir(df.sparkSession)
+    kept = df.select(key, cnt).checkpoint()
+    write_tsv(kept, path, [key, cnt], single_file=True, inputs=inputs)
+    return kept

@@ -138,8 +138,9 @@ def start_seller_counts(
 
 
 def read_seller_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """The current ``seller_code, cnt`` of a seller-count sink, read from its latest snapshot on."""
-    return _latest_per_key(_sink_rows(spark, sink), "seller_code", "cnt")
+    """The current ``seller_code, cnt`` of a seller-count sink, read from its latest snapshot on; no rows before the first batch."""
+    rows = _sink_rows(spark, sink)
+    return spark.createDataFrame([], "seller_code string, cnt long") if rows is None else _latest_per_key(rows, "seller_code", "cnt")
 
 
 def start_top_categories(
@@ -171,6 +172,8 @@ def start_top_categories(
 
 
 def read_top_categories(spark: SparkSession, sink: str) -> DataFrame:
-    """The named top categories written by the latest batch: ``cate_id, cnt, cate_name, pos``."""
+    """The named top categories written by the latest batch: ``cate_id, cnt, cate_name, pos``; no rows before the first."""
     latest = current_parts(spark, sink)[-1:]
+    if not latest:
+        return spark.createDataFrame([], "cate_id string, cnt long, cate_name string, pos long")
     return read_parts(spark, sink, "batch_id", latest).select("cate_id", "cnt", "cate_name", "pos")

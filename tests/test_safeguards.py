@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tally.operators.lookup import left_lookup_facts
 from tally.plans import catalogue, invoices, saved
-from tally.sinks import totals
+from tally.sinks import commits, totals
 from tally.sinks.text import check_output_path
 from tally.sources.lines import scan_lines
 from tally.streaming import counts as streaming
@@ -153,3 +153,40 @@ def test_each_file_has_its_own_ranking(spark, rows_of, tmp_path):
 def test_join_input_keeps_its_tags(spark, lines_of):
     got = catalogue.top_categories_join_input(lines_of([f"{FILLER}\tc1"] * 2), lines_of(["c1\tOne", "c1\tUne\tnote"]))
     assert sorted(tuple(r) for r in got.collect()) == [("cate", "c1", "One"), ("cate", "c1", "Une"), ("topca", "c1", "2")]
+
+
+def test_an_id_with_a_byte_order_mark_keeps_its_name(spark, rows_of, tmp_path):
+    books = rows_of([("b.tsv", i, f"{FILLER}\t{cate}") for i, cate in enumerate(["\ufeffc1", "\ufeffc1", "c1"])])
+    names = rows_of([("n.txt", 1, "\ufeffc1\tMarked"), ("n.txt", 2, "c1\tPlain")])
+    catalogue.write_top_categories(books, names, str(tmp_path / "stage"), str(tmp_path / "named"))
+    written = {name: b"".join(p.read_bytes() for p in sorted((tmp_path / name).glob("part-*"))).decode() for name in ("stage", "named")}
+    assert written == {"stage": "\ufeffc1\t2\nc1\t1\n", "named": "\ufeffc1\t2\tMarked\nc1\t1\tPlain\n"}
+
+
+def test_a_sink_is_read_from_its_latest_full_part_on(spark, tmp_path, monkeypatch):
+    sink = str(tmp_path / "sink")
+    assert streaming.read_seller_counts(spark, sink).count() == streaming.read_top_categories(spark, sink).count() == 0
+    write = streaming._upsert_writer(sink, "seller_code", "cnt", snapshot_every=10)
+    for batch in [*range(30), 29]:
+        write(spark.createDataFrame([(f"S{batch % 7}", batch)], "seller_code string, cnt long"), batch)
+    assert dict(streaming.read_seller_counts(spark, sink).collect()) == {f"S{i % 7}": i for i in range(23, 30)}
+
+    opened = []
+    schema = type(spark.read).schema
+    monkeypatch.setattr(type(spark.read), "schema", lambda self, x: opened.append(schema(self, x)) or _Listing(opened))
+    assert commits.current_parts(spark, sink) == list(range(20, 30))
+    files = [name for name in opened if isinstance(name, str)]
+    assert files and all("/from=20/" in name for name in files) and len(files) == 11
+    assert commits.current_parts(spark, sink, before=20) == list(range(10, 20))
+
+
+class _Listing:
+    """Notes the files that a reader opens."""
+
+    def __init__(self, opened):
+        self.opened, self.reader = opened, opened[-1]
+
+    def parquet(self, path):
+        rows = self.reader.parquet(path)
+        self.opened.extend(rows.inputFiles())
+        return rows
