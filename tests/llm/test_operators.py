@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import struct
 import zlib
 from collections import Counter
 from itertools import pairwise
@@ -202,14 +203,60 @@ def test_attention_capacity():
     assert all((np.array([6, 6, 3, 3, 3])[sequence == s] ** 2).sum() <= 50 for s in set(sequence))
 
 
-def test_pieces_round_trip(spark, docs):
+@pytest.mark.parametrize("known", [pieces.KNOWN, 40, 0])
+def test_pieces_round_trip(spark, docs, known, monkeypatch):
+    monkeypatch.setattr(pieces, "KNOWN", known)
     path = f"{os.environ['TOKENIZER_DIR']}/{pieces.MODEL}"
-    encoded = pieces.encode_texts(docs, path)
+    encoded = pieces.encode_texts(docs, path).persist()
     got = {r.doc_id: r.ids for r in encoded.collect()}
     decoded = {r.doc_id: r.decoded for r in pieces.decode(encoded, path, "doc_id").collect()}
     assert {i: decoded.get(i, "") for i in TEXTS} == {i: x or "" for i, x in TEXTS.items()}
     model = SentencePieceProcessor(model_file=path)
-    assert all(len(got[i]) <= len(model.encode(x or "")) + 1 + len(x or "") // pieces.LONGEST for i, x in TEXTS.items())
+    assert all(len(got[i]) <= len(model.encode(x or "")) for i, x in TEXTS.items())
+
+
+def _field(number: int, value: bytes | int | float) -> bytes:
+    """One field of a protocol buffer."""
+    if isinstance(value, float):
+        return bytes([number << 3 | 5]) + struct.pack("<f", value)
+    size = value if isinstance(value, int) else len(value)
+    low = b""
+    while size > 127:
+        low, size = low + bytes([size & 127 | 128]), size >> 7
+    return _key(number, 0 if isinstance(value, int) else 2) + low + bytes([size]) + (b"" if isinstance(value, int) else value)
+
+
+def _key(number: int, kind: int) -> bytes:
+    key = number << 3 | kind
+    return bytes([key]) if key < 128 else bytes([key & 127 | 128, key >> 7])
+
+
+def test_ids_equal_the_librarys_for_log_probabilities(spark, tmp_path):
+    # A unigram model written by hand, with made-up scores: nothing is trained.
+    pick = random.Random(9)
+    syllables = ["▁", "a", "b", "c", "ab", "bc", "abc", "ca", "▁a", "▁ab", "cab", "aa", "bca", "▁▁", "e", "ee", "eab"]
+    listed = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), *((f"<0x{b:02X}>", 0.0, 6) for b in range(256)), *((x, -pick.uniform(1, 9) * len(x) ** 0.5, 1) for x in syllables)]
+    proto = b"".join(_field(1, _field(1, piece.encode()) + _field(2, score) + _field(3, kind)) for piece, score, kind in listed)
+    proto += _field(2, _field(3, 1) + _field(35, 1)) + _field(3, _field(3, 1) + _field(4, 0) + _field(5, 1))
+    path = tmp_path / "made.model"
+    path.write_bytes(proto)
+    model = SentencePieceProcessor(model_file=str(path))
+    texts = ["".join(pick.choice("aabbcce  é") for _ in range(pick.randrange(1, 60))) for _ in range(200)] + ["abc" * 400 + "a" * 1000, "☃ x"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: r.ids for r in pieces.encode_texts(rows, str(path)).collect()}
+    assert got == {i: model.encode(x) for i, x in enumerate(texts)}
+    # Long units take another way to the same path.
+    found = pieces.Pieces(str(path))
+    words = spark.createDataFrame([(x.replace(" ", "▁"),) for x in {*texts}], "word string").where("length(word) < 400")
+    assert all([i for i in r.ids if i > 258] == [i for i in found.best_path(r.word) if i > 0] for r in pieces.encode_words(words, found).collect())
+
+
+def test_a_long_word_is_not_cut(spark):
+    path = f"{os.environ['TOKENIZER_DIR']}/{pieces.MODEL}"
+    pick = random.Random(3)
+    word = "".join(pick.choice("aeinorst") for _ in range(1000))
+    ids = pieces.encode_texts(spark.createDataFrame([(1, word)], "doc_id int, text string"), path).first().ids
+    assert ids == pieces.Pieces(path).best_path("▁" + word)
 
 
 def test_every_document_is_encoded(spark, tmp_path):
