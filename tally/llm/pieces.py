@@ -5,8 +5,8 @@ distinct unit in between is encoded once.  Its substrings are exploded and joine
 matches are the edges of a lattice over the unit's characters, and a fold over the positions keeps the best path to
 each (Viterbi).  Texts are then put together from their units.
 
-A unigram model's scores are log probabilities, and the best path has the highest sum, as in the library.  In a model made by
-merges, scores are only ranks; the best path then has the fewest pieces, and of those the best ranks.  Such a model's own
+A unigram model's scores are log probabilities, and the best path has the highest sum, as in the library; only paths that are
+equally good can be chosen differently.  In a model made by merges, scores are only ranks; the best path then has the fewest pieces, and of those the best ranks.  Such a model's own
 encoder replays the merges instead, so its ids can differ from these; both decode to the same text.
 """
 
@@ -47,8 +47,6 @@ class Pieces:
         ids = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
         scores = [model.get_score(i) for i in ids]
         ranks = all(score == int(score) for score in scores)
-        #: The library adds up log probabilities in single precision, which decides ties; ranks need more.
-        self.number = np.float64 if ranks else np.float32
         #: A character that is no piece is written as bytes.
         self.bytes_score = BYTES_SCORE if ranks else min(scores) - 10
         self.table = {model.id_to_piece(i): (i, score - PIECE_COST * ranks) for i, score in zip(ids, scores, strict=True)}
@@ -94,13 +92,13 @@ class Pieces:
 
     def best_path(self, unit: str) -> list[int]:
         """Ids on the best path through a unit; minus its place, from 1, for a character without a piece."""
-        best = [(self.number(0), 0, 0)]
+        best = [(0.0, 0, 0)]
         for end in range(1, len(unit) + 1):
             ways = []
             for start in range(max(0, end - self.longest), end):
                 found = self.table.get(unit[start:end]) or ((-end, self.bytes_score) if start == end - 1 else None)
                 if found:
-                    ways.append((best[start][0] + self.number(found[1]), -start, found[0]))
+                    ways.append((best[start][0] + found[1], -start, found[0]))
             best.append(max(ways))
         path, end = [], len(unit)
         while end:
@@ -117,7 +115,7 @@ def byte_ids(path: str) -> list[int]:
 
 def _count_units(pieces: Pieces):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in in_parts(whole, 0)):
+        for batch in (part for whole in batches for part in in_parts(whole, 0, 4 << 20)):
             whole, cuts, hashes, _ = pieces.units([text or "" for text in batch.column(0).to_pylist()])
             unit, at, n = np.unique(hashes, return_index=True, return_counts=True)
             words = [whole[a:b] for a, b in zip(cuts[at].tolist(), cuts[at + 1].tolist(), strict=True)]
@@ -127,25 +125,24 @@ def _count_units(pieces: Pieces):
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """Add ``ids`` to rows with a non-empty ``word``, each of which occurs once.
+    """Add ``ids`` to rows with a non-empty ``word``, each of which occurs once, and its number of ``letters``.
 
     Words that are already dealt out by all their columns are not shuffled again.
     """
     # Numbers are found much faster than strings; the piece itself decides.
     table = pieces.rows(words.sparkSession).withColumn("part_hash", F.xxhash64("piece"))
-    starts = words.where(F.length("word") <= FOLDED).select("*", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("start"))
+    starts = words.where(F.col("letters") <= FOLDED).select("*", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("start"))
     spans = starts.select("*", F.explode(F.expr(f"sequence(1, least({pieces.longest}, length(word) - start + 1))")).alias("size"))
     spans = spans.withColumn("part", F.expr("substring(word, start, size)")).withColumn("part_hash", F.xxhash64("part"))
     found = spans.join(F.broadcast(table), "part_hash", "left").withColumn("id", F.when(F.col("part") == F.col("piece"), F.col("id")))
     # A single character can always be written as bytes; its place stands for them, as a negative id.
-    number = "float" if pieces.number is np.float32 else "double"
-    score = F.when(F.col("id").isNull(), pieces.bytes_score).otherwise(F.col("score")).cast(number).alias("score")
+    score = F.when(F.col("id").isNull(), pieces.bytes_score).otherwise(F.col("score")).alias("score")
     edge = F.struct((F.col("start") + F.col("size") - 1).alias("end"), "start", score, F.coalesce("id", -F.col("start")).alias("id"))
     edges = found.where(F.col("id").isNotNull() | (F.col("size") == 1)).groupBy(*words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
 
     # ``paths`` has the best path to each place before ``end``, ``best`` the last edge of the best one to ``end`` so far.
     nothing = F.expr(
-        f"struct(cast(array() as array<struct<score: {number}, ids: array<int>>>) as paths, 0 as end, struct({number}(0) as score, 0 as back, 0 as id) as best)"
+        "struct(cast(array() as array<struct<score: double, ids: array<int>>>) as paths, 0 as end, struct(0D as score, 0 as back, 0 as id) as best)"
     )
 
     def path_to_end(state: Column) -> Column:
@@ -167,7 +164,7 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.list_(pa.int32()))], names=[*batch.schema.names, "ids"])
 
     schema = ", ".join(f"{name} {kind}" for name, kind in words.dtypes) + ", ids array<int>"
-    taken = taken.unionByName(words.where(F.length("word") > FOLDED).mapInArrow(walk, schema))
+    taken = taken.unionByName(words.where(F.col("letters") > FOLDED).mapInArrow(walk, schema))
 
     codes = F.lit(byte_ids(pieces.path))
 
@@ -238,9 +235,11 @@ def encode_texts(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
     checkpoint_dir(spark)
     pieces = Pieces(path)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    counted = texts.select("text").mapInArrow(_count_units(pieces), "unit long, word string, n long").groupBy("unit", "word").agg(F.sum("n").alias("n"))
+    counted = texts.select("text").mapInArrow(_count_units(pieces), "unit long, word string, n long")
+    # Counted here, so that long and short words come from one pass over the texts.
+    counted = counted.groupBy("unit", "word").agg(F.sum("n").alias("n"), F.max(F.length("word")).alias("letters"))
     level = F.floor(F.log2("n")).cast("int")
-    encoded = encode_words(counted.select("unit", "word", level.alias("level")), pieces).select("unit", "level", "ids").checkpoint()
+    encoded = encode_words(counted.select("unit", "word", "letters", level.alias("level")), pieces).select("unit", "level", "ids").checkpoint()
 
     # At most 64 levels of frequency; as many of the highest ones are shared as fit.
     levels = sorted(encoded.groupBy("level").count().collect(), reverse=True)

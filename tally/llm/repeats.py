@@ -1,13 +1,13 @@
-"""Passages that repeat across documents, found by sorting suffixes to a limited depth.
+"""Passages that repeat across documents, found by narrowing down groups of equal windows.
 
-Every byte starts a suffix, and only its first ``length`` bytes matter: suffixes that are equal
-that far are exactly the repeated passages.  Suffixes are ordered by most significant digits in
-three passes, and a suffix leaves as soon as no other shares its digits:
+Every byte starts a suffix, and only its first ``length`` bytes, its window, matter: windows that are equal are exactly
+the repeated passages.  Sorting all suffixes byte by byte would move every one of them several times.  Instead, windows are
+grouped by hashes of growing parts of them, in three passes, and one leaves as soon as no other shares its part:
 
-1. The first digit is one short run of bytes from inside the window, its *anchor*: the run with the
+1. The first part is one short run of bytes from inside the window, its *anchor*: the run with the
    smallest hash.  Equal windows have equal anchors, and neighbouring windows share one, so this
    pass moves one value for about 17 suffixes.
-2. The next digit is everything that the windows around one anchor cover.  Where another document
+2. The next part is everything that the windows around one anchor cover.  Where another document
    has all of it, all these windows are repeated.
 3. Of the windows around other anchors, each has the bytes right before the anchor or those right after
    it.  Where neither is the same elsewhere, the anchor alone is repeated.  Windows that are left, mostly at
@@ -31,6 +31,8 @@ from tally.llm.bytescan import BYTE_CODE, mix, running_sums, span_hash, text_byt
 SPREAD = 32
 #: Bytes scanned at a time.
 SEGMENT = 1 << 17
+#: Bytes of text in a block, about, and blocks for each range of keys.
+BLOCK, PER_BUCKET = 6 << 20, 4
 
 _U64 = np.uint64
 _PACKS = "bucket int, block int, keys binary, wholes binary, docs binary, starts binary, counts binary, sides binary"
@@ -280,7 +282,7 @@ def _cut(length: int):
     return run
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", per_partition: int = 4) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove passages of ``length`` bytes or more that a document with a smaller id has too.
 
     Returns ``doc_id, n_bytes, n_removed, spans, kept_text, others`` for every row: spans are the removed
@@ -288,10 +290,12 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     remaining columns of ``docs``.  A byte goes if any string of ``length`` bytes that covers it also starts in
     a document with a smaller id; texts are judged as they came in.  A null text is empty.  Rows with a null id
     have no order and stay as they are.  Rows that share an id don't remove each other's passages.
+
+    Documents are dealt into blocks of about BLOCK bytes, so a task's work doesn't grow with the input.
     """
-    spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = buckets * per_partition
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    blocks = size // BLOCK + 2
+    buckets = -(-blocks // PER_BUCKET)
     rest = [F.col(c) for c in docs.columns if c not in (id_col, text_col)]
     others = (F.struct(*rest) if rest else F.struct(F.lit(None).cast("int").alias("none"))).alias("others")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), others)

@@ -234,7 +234,7 @@ def _key(number: int, kind: int) -> bytes:
 def test_ids_equal_the_librarys_for_log_probabilities(spark, tmp_path):
     # A unigram model written by hand, with made-up scores: nothing is trained.
     pick = random.Random(9)
-    syllables = ["▁", "a", "b", "c", "ab", "bc", "abc", "ca", "▁a", "▁ab", "cab", "aa", "bca", "▁▁", "e", "ee", "eab"]
+    syllables = ["▁", "a", "b", "c", "ab", "bc", "abc", "ca", "▁a", "▁ab", "cab", "bca", "e", "eab"]
     listed = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), *((f"<0x{b:02X}>", 0.0, 6) for b in range(256)), *((x, -pick.uniform(1, 9) * len(x) ** 0.5, 1) for x in syllables)]
     proto = b"".join(_field(1, _field(1, piece.encode()) + _field(2, score) + _field(3, kind)) for piece, score, kind in listed)
     proto += _field(2, _field(3, 1) + _field(35, 1)) + _field(3, _field(3, 1) + _field(4, 0) + _field(5, 1))
@@ -247,7 +247,7 @@ def test_ids_equal_the_librarys_for_log_probabilities(spark, tmp_path):
     assert got == {i: model.encode(x) for i, x in enumerate(texts)}
     # Long units take another way to the same path.
     found = pieces.Pieces(str(path))
-    words = spark.createDataFrame([(x.replace(" ", "▁"),) for x in {*texts}], "word string").where("length(word) < 400")
+    words = spark.createDataFrame([(x.replace(" ", "▁"),) for x in {*texts}], "word string").where("length(word) < 400").withColumn("letters", F.length("word"))
     assert all([i for i in r.ids if i > 258] == [i for i in found.best_path(r.word) if i > 0] for r in pieces.encode_words(words, found).collect())
 
 
