@@ -60,7 +60,7 @@ class Pieces:
     def _pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """A class for each character, and which classes some piece has next to each other."""
         pairs = {piece[i : i + 2] for piece in self.table for i in range(len(piece) - 1)}
-        classes = np.zeros(0x110000, np.int32)
+        classes = np.zeros(0x110000, np.int16)
         letters = sorted({ord(c) for pair in pairs for c in pair})
         classes[letters] = np.arange(1, len(letters) + 1)
         together = np.zeros((len(letters) + 1,) * 2, bool)
@@ -115,7 +115,7 @@ def byte_ids(path: str) -> list[int]:
 
 def _count_units(pieces: Pieces):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in in_parts(whole, 0, 4 << 20)):
+        for batch in (part for whole in batches for part in in_parts(whole, 0, 2 << 20)):
             whole, cuts, hashes, _ = pieces.units([text or "" for text in batch.column(0).to_pylist()])
             unit, at, n = np.unique(hashes, return_index=True, return_counts=True)
             words = [whole[a:b] for a, b in zip(cuts[at].tolist(), cuts[at + 1].tolist(), strict=True)]
@@ -187,7 +187,7 @@ class Known:
         self.sizes, self.first = sizes[order].astype(np.int32), (ends - sizes)[order].astype(np.int64 if len(ids) >> 31 else np.int32)
         self.ids = ids.astype(np.uint16 if ids.max(initial=0) < 1 << 16 else np.int32)
         # Hashes are spread evenly, so their first bits lead close to their place.
-        self.shift = np.uint64(64 - max(len(units), 2).bit_length())
+        self.shift = np.uint64(64 - max(len(units) // 4, 2).bit_length())
         self.near = np.searchsorted(self.units, np.arange(1 << (64 - int(self.shift)), dtype=np.uint64) << self.shift).astype(np.int32)
 
     def find(self, units: np.ndarray) -> np.ndarray:
@@ -210,7 +210,7 @@ def _put_together(pieces: Pieces, known):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = known.value
-        for batch in (part for whole in batches for part in in_parts(whole, 1, 2 << 20)):
+        for batch in (part for whole in batches for part in in_parts(whole, 1, 1 << 20)):
             _, _, hashes, bounds = pieces.units([text or "" for text in batch.column(1).to_pylist()])
             at = table.find(hashes)
             rare = at < 0

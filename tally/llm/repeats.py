@@ -32,7 +32,7 @@ SPREAD = 32
 #: Bytes scanned at a time.
 SEGMENT = 1 << 17
 #: Bytes of text in a block, about, and blocks for each range of keys.
-BLOCK, PER_BUCKET = 6 << 20, 4
+BLOCK, PER_BUCKET = 6 << 20, 2
 
 _U64 = np.uint64
 _PACKS = "bucket int, block int, keys binary, wholes binary, docs binary, starts binary, counts binary, sides binary"
