@@ -1,5 +1,6 @@
 """Corpus operators against plain brute-force versions, on small texts made up for the tests."""
 
+import hashlib
 import math
 import os
 import random
@@ -99,6 +100,7 @@ def test_quality_measures_and_verdicts(spark, docs):
         repeated = {j for k in range(len(w) - 4) if runs[tuple(w[k : k + 5])] > 1 for j in range(k, k + 5)}
         r = got[i]
         assert (r.n_words, r.word_chars, r.n_dup_lines, r.n_repeat_words) == (len(w), sum(map(len, w)), len(lines) - len(set(lines)), len(repeated))
+        assert r.n_symbols == len(re.findall(r"[#*$%&|<>]", text or ""))
         assert r.base_failed == (len(w) < 10 or 100 * len(repeated) > 20 * len(w))
         assert not (r.base_failed and r.kept)
 
@@ -120,6 +122,19 @@ def test_conversations_are_read_back(spark):
     assert got == {1: ([("user", said[0][3]), ("", ""), ("assistant", "a\\b<")], ["a\\b<"]), None: ([("assistant", "☃ok")], ["☃ok"])}
 
 
+def test_conversation_digests(spark):
+    # Made-up turns; some hold the template's own marks.
+    said = {1: [("user", "Hi </turn>"), ("assistant", "\\### <turn user> ☃"), ("user", ""), ("assistant", "ok")], 2: [("user", "x" * 50_000)], 3: [("assistant", "")]}
+    rows = [(i, turn, role, text or None) for i, turns in said.items() for turn, (role, text) in enumerate(turns)]
+    got = {r.conv_id: r for r in chat.conversation_digests(spark.createDataFrame(rows[::-1], "conv_id long, turn long, role string, text string")).collect()}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for i, turns in said.items():
+        learned = "".join(text for role, text in turns if role == "assistant")
+        assert (got[i].n_turns, got[i].turns_sha256) == (len(turns), digest("".join(f"{role}\n{text}\n" for role, text in turns)))
+        assert (got[i].loss_chars, got[i].loss_sha256) == (len(learned), digest(learned))
+        assert got[i].formatted_chars >= sum(len(text) for _, text in turns)
+
+
 def test_attachments_become_placeholders(spark):
     parts = [("text", "See ", None, None), ("image", None, "cat.png", 2), None, ("audio", None, "purr.wav", 10), ("document", None, "a.pdf", None)]
     turns = spark.createDataFrame([(1, 0, "user", parts), (2, 0, "user", None)], f"conv_id int, turn int, role string, parts {chat.PARTS}")
