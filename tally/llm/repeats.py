@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.bytescan import BYTE_CODE, mix, running_sums, span_hash, text_bytes
+from tally.llm.bytescan import BYTE_CODE, running_sums, span_hash, text_bytes
 
 #: Windows that can share an anchor.
 SPREAD = 32
