@@ -297,9 +297,13 @@ def test_language_model(docs):
 def test_language_model_beats_word_frequencies_on_held_out_texts(spark, data_dir):
     scores = lm.document_scores_from_tables(spark, f"{data_dir}/sf0.01").where("held_out")
     model, base = scores.agg(F.sum("score"), F.sum("base_score")).first()
-    assert base * 0.97 < model < 0 or model > base * 0.97
-    table = lm.train(np.random.default_rng(0).integers(0, 9, (20, 20)).astype(float), steps=50)
-    assert np.exp(table).sum(axis=1) == pytest.approx(1)
+    assert base * 0.91 < model < 0
+
+
+def test_class_probabilities_sum_to_one_after_every_context():
+    model = lm.Model(np.random.default_rng(0).integers(0, 9, (2, 20, 20)).astype(float), end=0, steps=50)
+    near, far, word = (x.ravel() for x in np.indices((20, 20, 20)))
+    assert np.exp(model.log_probability([near, far], word)).reshape(400, 20).sum(axis=1) == pytest.approx(1, rel=1e-4)
 
 
 def test_training_order(spark):
