@@ -392,6 +392,26 @@ def test_null_and_repeated_ids(spark):
     assert cut == [(0, False), (0, False), (1, False), (1, False), (2, True)]
 
 
+def test_repeated_rows_are_rated_and_scored_alike(spark):
+    long = " ".join(f"word{i % 97}" for i in range(300_000))
+    rows = [(None, TEXTS[3]), (1, TEXTS[3]), (1, TEXTS[3]), (1, long), (None, None), (2, "")]
+    docs = spark.createDataFrame([(i, x, "clash") for i, x in rows], "doc_id long, text string, score string").repartition(3)
+    rated = quality.rate_quality(docs).select("n_words", "n_repeat_words", "p_good", "kept").collect()
+    n = len(_words(TEXTS[3]))
+    assert Counter(r.n_words for r in rated) == {n: 3, 300_000: 1, 0: 2}
+    assert len({*rated}) == 3
+    scored = lm.score_texts(docs, F.col("doc_id") == 2).select("held_out", "n_tokens", "n_known", "base_score", "score").collect()
+    assert Counter((r.held_out, r.n_tokens) for r in scored) == {(False, n + 1): 2, (True, n + 1): 1, (False, 300_001): 1, (True, 1): 2}
+    for tokens_ in (1, n + 1):
+        assert len({(r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in scored if r.n_tokens == tokens_}) == 1
+
+
+def test_search_counts_repeated_rows_once(spark):
+    rows = [(0, [1, 2]), (0, [1, 2]), (1, [3, 0]), (1, [3, 0]), (2, [0, 1]), (2, [5, 5])]
+    found = topk.top_k(spark.createDataFrame(rows, "vec_id long, weights array<long>"), F.col("vec_id") == 0).collect()
+    assert sorted(tuple(r) for r in found) == [(0, 1, 1, 3), (0, 2, 2, 2)]
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs):
     left = docs
     for _, stage in corpus_pipeline.STAGES[:-1]:
