@@ -1,4 +1,4 @@
-"""Medians and gaps in sorted values, where one group may hold a large share of all rows.
+"""Medians, running sums and gaps in sorted values, where one group may hold a large share of all rows.
 
 Values are sorted over all partitions and kept in the shared checkpoint folder.  One row per partition
 (and group) then says what lies before it, so no task ever sees a whole group.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.session import checkpoint_dir
@@ -39,6 +39,26 @@ def medians(df: DataFrame, keys: Sequence[str], value: str, name: str = "median"
     return found.groupBy(*keys).agg(((holds(low) + holds(high)) * F.lit(Decimal("0.5"))).alias(name))
 
 
+def running_sums(df: DataFrame, order: Sequence[Column], value: str, before: str = "before", total: str = "total") -> DataFrame:
+    """Add the sum of ``value`` over all rows earlier in ``order``, which must leave no ties, and over all rows.
+
+    A null counts as 0.
+    """
+    checkpoint_dir(df.sparkSession)
+    placed = df.orderBy(*order).checkpoint().withColumn("_part", F.spark_partition_id())
+    zero = F.lit(0).cast(placed.schema[value].dataType)
+    worth = F.coalesce(value, zero)
+    earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each sorted partition.
+    parts = placed.groupBy("_part").agg(F.sum(worth).alias("_sum"))
+    parts = parts.select(
+        "_part", F.coalesce(F.sum("_sum").over(earlier(Window.orderBy("_part"))), zero).alias("_offset"), F.sum("_sum").over(Window.partitionBy()).alias(total)
+    )
+    within = F.coalesce(F.sum(worth).over(earlier(Window.partitionBy("_part").orderBy(*order))), zero)
+    found = placed.withColumn(before, within).join(F.broadcast(parts), "_part")
+    return found.withColumn(before, F.col(before) + F.col("_offset")).drop("_part", "_offset")
+
+
 def missing_ranges(df: DataFrame, number: str) -> DataFrame:
     """``first_missing, last_missing, missing``: the longest ranges of whole numbers between the smallest and
     the largest ``number`` that no row has.  Nulls and repeated numbers don't matter."""

@@ -4,12 +4,12 @@ import re
 
 import pytest
 
-from tally.plans import catalogue, invoices, saved
+from tally.plans import billing, book_table, catalogue, category_tree, invoices, saved, standing
 from plan_text import physical_plan
 
 
 def _queries():
-    for module in (invoices, catalogue, saved):
+    for module in (invoices, catalogue, saved, billing, book_table, category_tree, standing):
         for name in sorted(dir(module)):
             if name.endswith("_from_tables"):
                 yield pytest.param(getattr(module, name), id=name[: -len("_from_tables")])
@@ -34,7 +34,7 @@ def test_no_python_runs_per_row(spark, tables, query):
 # What may feed an exchange into a single partition: one partial row per map
 # task of a global aggregate, one row per partition of a sorted result, or a
 # top-k of at most k rows per partition.
-BOUNDED_INPUTS = ("HashAggregate(keys=[]", "ObjectHashAggregate(keys=[]", "HashAggregate(keys=[_part", "TakeOrderedAndProject")
+BOUNDED_INPUTS = ("HashAggregate(keys=[]", "ObjectHashAggregate(keys=[]", "HashAggregate(keys=[_part", "HashAggregate(keys=[part#", "TakeOrderedAndProject")
 
 
 @pytest.mark.parametrize("query", list(_queries()))

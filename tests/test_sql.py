@@ -5,13 +5,13 @@ from collections import Counter
 import duckdb
 import pytest
 
-from tally.plans import billing, book_table, catalogue, category_tree, invoices, saved
+from tally.plans import billing, book_table, catalogue, category_tree, invoices, saved, standing
 
 TABLES = ["invoice_lines", "book_lines", "category_lines", "count_lines"]
 
 
 def _cases():
-    for module in (invoices, catalogue, saved, billing, category_tree, book_table):
+    for module in (invoices, catalogue, saved, billing, category_tree, book_table, standing):
         for name in dir(module):
             if name.endswith("_from_tables"):
                 query = name[: -len("_from_tables")]

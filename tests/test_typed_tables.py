@@ -5,9 +5,10 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tally.operators.spread import medians, missing_ranges
-from tally.plans import billing, book_table, category_tree
+from tally.operators.spread import medians, missing_ranges, running_sums
+from tally.plans import billing, book_table, category_tree, standing
 
 
 def _rows(df):
@@ -96,6 +97,38 @@ def test_a_lost_decimal_point_is_found(rows_of):
     assert found == Counter({("f", 8, "S", Decimal("-101.00"), Decimal("1.005")): 1, ("f", 2, "S", Decimal("100.51"), Decimal("1.005")): 1})
 
 
+def test_few_sellers_bring_in_most_revenue(rows_of):
+    # Made-up invoices: 100.00 in all, where E's credit note is larger than its invoice.
+    amounts = [("A", "60.00"), ("B", "15.00"), ("B", "5.00"), ("C", "15.00"), ("D1", "2.50"), ("D2", "2.50"), ("E", "1.00"), ("E", "-9.00"), ("F", "0.00")]
+    rows = [("f", i, f"1 {seller} b 2026010{i + 1} {amount} e") for i, (seller, amount) in enumerate(amounts)]
+    assert _rows(standing.seller_revenue_classes(rows_of([*rows, rows[0]]))) == Counter({
+        (seller, n, Decimal(revenue), Decimal(before), name): 1
+        for seller, n, revenue, before, name in [
+            ("A", 1, "60.00", "0.00", "A"), ("B", 2, "20.00", "60.00", "A"), ("C", 1, "15.00", "80.00", "B"), ("D1", 1, "2.50", "95.00", "C"),
+            ("D2", 1, "2.50", "97.50", "C"), ("F", 1, "0.00", "100.00", "C"), ("E", 2, "-8.00", "100.00", "C"),
+        ]
+    })
+    assert _rows(standing.seller_revenue_classes(rows_of([]))) == Counter()
+
+
+def test_sellers_win_and_lose_places(rows_of):
+    # Made-up invoices: S leads in December, T in January, U in March.
+    sold = {"202512": "SSTU", "202601": "STT", "202603": "TUU"}
+    rows = [(month, i, f"1 {seller} b {month}15 1.00 e") for month, sellers in sold.items() for i, seller in enumerate(sellers)]
+    december, january, march = date(2025, 12, 1), date(2026, 1, 1), date(2026, 3, 1)
+    assert _rows(standing.seller_rank_changes(rows_of(rows + rows[-1:]))) == Counter({
+        (december, "S", 2, 1, None, None): 1, (december, "T", 1, 2, None, None): 1, (december, "U", 1, 3, None, None): 1,
+        (january, "T", 2, 1, 2, 1): 1, (january, "S", 1, 2, 1, -1): 1, (march, "U", 2, 1, None, None): 1, (march, "T", 1, 2, None, None): 1,
+    })
+
+
+def test_running_sums_over_many_partitions(spark):
+    rows = [(i, None if i % 7 == 0 else i * i % 31) for i in range(2000)]
+    got = {r.i: (r.before, r.total) for r in running_sums(spark.createDataFrame(rows, "i long, v long"), [F.desc("i")], "v").collect()}
+    total = sum(v or 0 for _, v in rows)
+    assert got == {i: (sum(v or 0 for _, v in rows[i + 1 :]), total) for i, _ in rows}
+
+
 def test_medians_and_gaps_over_many_partitions(spark):
     rows = [("hot", Decimal(i * i % 997)) for i in range(3000)] + [("even", Decimal(1)), ("even", Decimal(2)), (None, Decimal(5)), ("none", None)]
     got = {r.k: r.median for r in medians(spark.createDataFrame(rows, "k string, v decimal(10,2)"), ["k"], "v").collect()}
